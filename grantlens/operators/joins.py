@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound for broadcasting a reference table to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows;
+    otherwise ``df`` unchanged, so the join falls back to a shuffle join
+    (which adaptive execution may still turn into a broadcast at run time).
+
+    The check runs a count of ``df``; use it on reference tables whose scan
+    is cheap, not on derived results.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
