@@ -7,11 +7,17 @@ model is built on the fly and only the parts a query needs are computed.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.plans import analytics, reports, technology
-from grantlens.plans.model import PatentModel
+from grantlens.plans import analytics, pipeline, reports, technology
+from grantlens.plans.adhoc import run_sql
+from grantlens.plans.model import CLEAN_TABLES, PatentModel
 from grantlens.plans.quality import integrity_audit as _integrity_audit
+from grantlens.sources.delimited import read_csv, write_csv
+from grantlens.sources.schemas import CLEAN_SCHEMAS
+from grantlens.sources.tables import new_work_dir
 
 
 def _m(spark: SparkSession, raw_root: str) -> PatentModel:
@@ -217,3 +223,72 @@ def report_document(spark: SparkSession, raw_root: str) -> DataFrame:
         analytics.yearly_trends(m.patent_years),
         analytics.innovation_velocity(m.patent_companies, m.patent_years, m.companies),
     )
+
+
+# -- jobs that write tables -----------------------------------------------------------
+#
+# These run their writes when called, under a fresh folder of the session's
+# shared work folder (spark.checkpoint.dir), and return row counts computed
+# from what was written.
+
+def clean_extracts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The cleaning job: six clean tables written, rows per table."""
+    return pipeline.clean_extracts(spark, raw_root, new_work_dir(spark, "clean_extracts"))
+
+
+def load_clean_tables(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clean, then load the six clean tables as catalog tables."""
+    out = new_work_dir(spark, "load_clean_tables")
+    pipeline.clean_extracts(spark, raw_root, out).collect()
+    return pipeline.load_clean_tables(spark, os.path.join(out, "clean"), out)
+
+
+def analyze_and_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clean, then run the analysis job with its exports and JSON report."""
+    out = new_work_dir(spark, "analyze_and_report")
+    pipeline.clean_extracts(spark, raw_root, out).collect()
+    return pipeline.analyze_and_report(spark, os.path.join(out, "clean"), out)
+
+
+def cpc_analysis(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clean, then run the classification job."""
+    out = new_work_dir(spark, "cpc_analysis")
+    pipeline.clean_extracts(spark, raw_root, out).collect()
+    return pipeline.cpc_analysis(spark, os.path.join(out, "clean"), out)
+
+
+def materialize_results(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Store all twelve results as catalog tables."""
+    return pipeline.materialize_results(spark, raw_root, new_work_dir(spark, "materialize_results"))
+
+
+def full_run(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Raw extracts to clean tables, catalog tables, results and reports."""
+    return pipeline.full_run(spark, raw_root, new_work_dir(spark, "full_run"))
+
+
+# Example of user-written SQL over the registered clean tables: link rows
+# and distinct patents per inventor country and grant decade.
+ADHOC_EXAMPLE_SQL = """
+SELECT i.country, CAST(floor(p.year / 10) * 10 AS INT) AS decade,
+       count(*) AS links, count(DISTINCT pi.patent_id) AS patents
+FROM patent_inventors pi
+JOIN inventors i ON i.inventor_id = pi.inventor_id
+JOIN patents p ON p.patent_id = pi.patent_id
+WHERE i.country IS NOT NULL AND p.year IS NOT NULL
+GROUP BY i.country, CAST(floor(p.year / 10) * 10 AS INT)
+"""
+
+
+def adhoc_sql(spark: SparkSession, raw_root: str, sql: str = ADHOC_EXAMPLE_SQL) -> DataFrame:
+    """Run ``sql`` over the clean tables registered as views by their names."""
+    m = _m(spark, raw_root)
+    return run_sql(spark, sql, {name: m.table(name) for name in CLEAN_TABLES})
+
+
+def csv_round_trip(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clean patents written as headered CSV and read back with declared
+    types."""
+    path = new_work_dir(spark, "csv_round_trip")
+    write_csv(clean_patents(spark, raw_root), path)
+    return read_csv(spark, path, CLEAN_SCHEMAS["patents"])
