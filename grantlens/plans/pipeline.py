@@ -16,8 +16,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.plans import analytics, reports, technology
+from grantlens.plans.clean import clean_cpc
 from grantlens.plans.model import CLEAN_TABLES, PatentModel, StoredModel
 from grantlens.sources.delimited import write_csv
+from grantlens.sources.extracts import conform
+from grantlens.sources.schemas import RAW_SCHEMAS
 from grantlens.sources.tables import (
     append_to_table,
     register_table,
@@ -195,3 +198,17 @@ def full_run(spark: SparkSession, raw_root: str, out_root: str, database: str |
     prefix = f"{database}." if database else ""
     results = [(name, spark.table(prefix + name)) for name in RESULT_EXPORTS]
     return row_counts(clean + results)
+
+
+def append_batches(batches, name: str, path: str, database: str | None = None) -> DataFrame:
+    """Clean each raw classification batch and append it, in order, to the
+    catalog table ``name`` (created with data under ``path``); returns the
+    table after the last batch."""
+    table = None
+    for i, raw in enumerate(batches):
+        cleaned = clean_cpc(conform(raw, RAW_SCHEMAS["g_cpc_current"]))
+        if i == 0:
+            table = save_catalog_table(cleaned, name, path, "overwrite", database)
+        else:
+            table = append_to_table(cleaned, name, path, database)
+    return table

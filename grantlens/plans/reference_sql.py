@@ -20,11 +20,17 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != MODEL_FILE)
 
 
-def reference_sql(name: str) -> str:
-    """The complete SQL statement for query ``name``."""
+def with_model(body: str) -> str:
+    """``body`` (one SQL statement, optionally starting with WITH) preceded
+    by the clean-model common table expressions."""
     model = (SQL_DIR / MODEL_FILE).read_text().rstrip()
-    body = (SQL_DIR / f"{name}.sql").read_text().strip()
+    body = body.strip()
     m = re.match(r"(?is)^WITH\s+", body)
     if m:
         return f"{model},\n{body[m.end():]}"
     return f"{model}\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """The complete SQL statement for query ``name``."""
+    return with_model((SQL_DIR / f"{name}.sql").read_text())

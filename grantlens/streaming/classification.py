@@ -41,30 +41,30 @@ def read_cpc_stream(spark: SparkSession, source: str, files_per_trigger: int = 1
     return clean_cpc(conform(raw, RAW_SCHEMAS["g_cpc_current"]))
 
 
-def _first_primary(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a patent's primary row the first time one arrives."""
-    if state.exists:
-        return
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["line_no"].idxmin()]
-            if best is None or row["line_no"] < best["line_no"]:
-                best = row
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame(
-        {"patent_id": [key[0]], "technology_area": [best["technology_area"]], "line_no": [int(best["line_no"])]}
-    )
-
-
 def first_primary_rows(cpc_stream: DataFrame) -> DataFrame:
     """Each patent's primary classification, emitted once, when its first
     sequence-0 row arrives (smallest line_no within that micro-batch)."""
+
+    # Defined inside so that it is shipped to executors by value.
+    def first_primary(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        best = None
+        for pdf in batches:
+            if len(pdf):
+                row = pdf.loc[pdf["line_no"].idxmin()]
+                if best is None or row["line_no"] < best["line_no"]:
+                    best = row
+        if best is None:
+            return
+        state.update((True,))
+        yield pd.DataFrame(
+            {"patent_id": [key[0]], "technology_area": [best["technology_area"]], "line_no": [int(best["line_no"])]}
+        )
+
     primary = cpc_stream.filter(F.col("cpc_sequence") == 0).select("patent_id", "technology_area", "line_no")
     return primary.groupBy("patent_id").applyInPandasWithState(
-        _first_primary, FIRST_PRIMARY_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        first_primary, FIRST_PRIMARY_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
