@@ -2,7 +2,7 @@
 
 from grantlens.operators.dedupe import first_per_key
 from grantlens.operators.topk import top_k, top_n_with_others, with_position
-from grantlens.operators.joins import broadcast_if_bounded
+from grantlens.operators.positions import with_scan_position, with_sorted_position
 from grantlens.operators.matrix import zero_filled_long
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "top_k",
     "top_n_with_others",
     "with_position",
-    "broadcast_if_bounded",
+    "with_scan_position",
+    "with_sorted_position",
     "zero_filled_long",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions import assignee_name, full_name, parse_date, technology_area
-from grantlens.operators import broadcast_if_bounded, first_per_key
+from grantlens.operators import first_per_key
 
 
 def _first_value(side: DataFrame, key: str, value: str, alias: str) -> DataFrame:
@@ -77,13 +77,16 @@ def clean_patents(
 def _places(location: DataFrame | None) -> DataFrame | None:
     if location is None:
         return None
-    places = location.select(
+    # The location table is a fixed reference table. It is not hinted: the
+    # planner broadcasts it when its size estimate from the file statistics
+    # is under spark.sql.autoBroadcastJoinThreshold, and falls back to a
+    # sort-merge join (or an adaptive broadcast at run time) beyond that.
+    return location.select(
         "location_id",
         F.col("disambig_city").alias("city"),
         F.col("disambig_state").alias("state"),
         F.col("disambig_country").alias("country"),
     )
-    return broadcast_if_bounded(places)
 
 
 def _with_place(df: DataFrame, places: DataFrame | None, columns=("city", "state", "country")) -> DataFrame:
@@ -97,7 +100,7 @@ def _with_place(df: DataFrame, places: DataFrame | None, columns=("city", "state
 def clean_inventors(inventor: DataFrame, location: DataFrame | None = None) -> DataFrame:
     """The clean ``inventors`` table: one row per inventor from its first raw
     row, even when that row lacks a name part or a location that later rows
-    have. The location reference table is broadcast after a size check."""
+    have."""
     first = first_per_key(
         inventor.filter(F.col("inventor_id").isNotNull()).select(
             "inventor_id", "disambig_inventor_name_first", "disambig_inventor_name_last",
