@@ -21,28 +21,28 @@ def _first_value(side: DataFrame, key: str, value: str, alias: str) -> DataFrame
     return first_per_key(rows, [key], "line_no").select(key, F.col(value).alias(alias))
 
 
-def patent_core(patent: DataFrame) -> DataFrame:
+PATENT_ATTRIBUTES = {"title": "patent_title", "patent_type": "patent_type", "num_claims": "num_claims"}
+
+
+def patent_core(patent: DataFrame, attributes=tuple(PATENT_ATTRIBUTES)) -> DataFrame:
     """One row per patent that is not withdrawn, from its first remaining
-    raw row: patent_id, title, grant_date, year, patent_type, num_claims.
+    raw row: patent_id, the chosen ``attributes`` (title, patent_type,
+    num_claims), grant_date and year.
 
     A null ``withdrawn`` flag counts as not withdrawn. The withdrawn filter
     runs before the first-row choice, so a withdrawn first delivery gives way
-    to a later correction.
+    to a later correction. Only the chosen attributes travel through the
+    first-row aggregation, so year-only queries never shuffle titles.
     """
+    raw_cols = [PATENT_ATTRIBUTES[a] for a in attributes]
     kept = patent.filter(F.col("patent_id").isNotNull() & ~F.col("withdrawn").eqNullSafe(1))
-    first = first_per_key(
-        kept.select("patent_id", "patent_title", "patent_date", "patent_type", "num_claims", "line_no"),
-        ["patent_id"],
-        "line_no",
-    )
+    first = first_per_key(kept.select("patent_id", "patent_date", *raw_cols, "line_no"), ["patent_id"], "line_no")
     grant = parse_date(F.col("patent_date"))
     return first.select(
         "patent_id",
-        F.col("patent_title").alias("title"),
+        *[F.col(PATENT_ATTRIBUTES[a]).alias(a) for a in attributes],
         grant.alias("grant_date"),
         F.year(grant).alias("year"),
-        "patent_type",
-        "num_claims",
     )
 
 

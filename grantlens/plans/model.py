@@ -48,8 +48,16 @@ class PatentModel:
 
     @cached_property
     def patent_years(self) -> DataFrame:
-        """Clean patents without the side inputs (same rows as ``patents``)."""
-        return clean.patent_core(self.raw("g_patent"))
+        """patent_id, grant_date and year of the clean patents (same rows as
+        ``patents``, without side inputs or text)."""
+        return clean.patent_core(self.raw("g_patent", ["patent_id", "patent_date", "withdrawn", "line_no"]), ())
+
+    @cached_property
+    def patent_titles(self) -> DataFrame:
+        """As :attr:`patent_years`, with the title."""
+        return clean.patent_core(
+            self.raw("g_patent", ["patent_id", "patent_date", "patent_title", "withdrawn", "line_no"]), ("title",)
+        )
 
     @cached_property
     def inventors(self) -> DataFrame:
@@ -100,7 +108,11 @@ class StoredModel(PatentModel):
 
     @cached_property
     def patent_years(self) -> DataFrame:
-        return self.patents.select("patent_id", "title", "grant_date", "year", "patent_type", "num_claims")
+        return self.patents.select("patent_id", "grant_date", "year")
+
+    @cached_property
+    def patent_titles(self) -> DataFrame:
+        return self.patents.select("patent_id", "title", "grant_date", "year")
 
     @cached_property
     def inventors(self) -> DataFrame:

@@ -126,7 +126,7 @@ def analysis_results(model: PatentModel) -> dict[str, DataFrame]:
         "result_q3_countries": analytics.top_countries(m.patent_inventors, m.inventors),
         "result_q4_yearly_trends": analytics.yearly_trends(m.patent_years),
         "result_q5_join": analytics.patent_details(
-            m.patent_years, m.patent_inventors, m.inventors, m.patent_companies, m.companies
+            m.patent_titles, m.patent_inventors, m.inventors, m.patent_companies, m.companies
         ),
         "result_q6_cte": analytics.top_inventor_per_country(m.patent_inventors, m.inventors),
         "result_q7_ranking": analytics.inventor_rankings(m.patent_inventors, m.inventors),

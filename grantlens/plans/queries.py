@@ -100,7 +100,7 @@ def yearly_trends(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def patent_details(spark: SparkSession, raw_root: str) -> DataFrame:
     m = _m(spark, raw_root)
-    return analytics.patent_details(m.patent_years, m.patent_inventors, m.inventors, m.patent_companies, m.companies)
+    return analytics.patent_details(m.patent_titles, m.patent_inventors, m.inventors, m.patent_companies, m.companies)
 
 
 def top_inventor_per_country(spark: SparkSession, raw_root: str) -> DataFrame:
