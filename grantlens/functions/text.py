@@ -31,6 +31,10 @@ NULL_TOKENS = (
 )
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_if_token(col: Column, tokens=NULL_TOKENS) -> Column:
     """Null when ``col`` equals one of ``tokens`` exactly, else ``col``."""
     if not tokens:
@@ -38,6 +42,16 @@ def null_if_token(col: Column, tokens=NULL_TOKENS) -> Column:
     return F.when(~col.isin(*tokens), col)
 
 
+def null_if_token_sql(name: str, tokens=NULL_TOKENS) -> Column:
+    """:func:`null_if_token` for the column called ``name``, built from one
+    SQL expression (cheaper to construct for wide tables)."""
+    if not tokens:
+        return F.col(name)
+    quoted = "`" + name.replace("`", "``") + "`"
+    listed = ", ".join(_sql_string(t) for t in tokens)
+    return F.expr(f"CASE WHEN {quoted} IN ({listed}) THEN NULL ELSE {quoted} END")
+
+
 def strip_unicode_space(col: Column) -> Column:
     """Remove Unicode white space (no-break and ideographic spaces included)
     from both ends; inner white space is kept."""

@@ -27,9 +27,15 @@ class PatentModel:
         self.spark = spark
         self.raw_root = raw_root
         self.tokens = tokens
+        self._extracts: dict[str, DataFrame] = {}
 
     def raw(self, name: str, columns=None) -> DataFrame:
-        return read_extract(self.spark, self.raw_root, name, columns, self.tokens)
+        """Raw extract ``name`` (read once per model), optionally narrowed
+        to ``columns``; the scan reads only the columns a query uses."""
+        if name not in self._extracts:
+            self._extracts[name] = read_extract(self.spark, self.raw_root, name, None, self.tokens)
+        df = self._extracts[name]
+        return df.select(*columns) if columns is not None else df
 
     def optional_raw(self, name: str, columns=None) -> DataFrame | None:
         return read_optional_extract(self.spark, self.raw_root, name, columns, self.tokens)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from grantlens.functions.text import NULL_TOKENS, null_if_token
+from grantlens.functions.text import NULL_TOKENS, null_if_token_sql
 from grantlens.sources.schemas import RAW_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def extract_path(root: str, name: str) -> str:
 def apply_null_tokens(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Null out missing-value tokens in every string column of ``df``."""
     cols = [
-        null_if_token(F.col(f.name), tokens).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+        null_if_token_sql(f.name, tokens).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
         for f in df.schema.fields
     ]
     return df.select(*cols)
@@ -69,8 +69,10 @@ def read_extract(
     columns: Iterable[str] | None = None,
     tokens=NULL_TOKENS,
 ) -> DataFrame:
-    """Read raw extract ``name`` from ``root`` with its declared schema."""
-    df = spark.read.parquet(extract_path(root, name))
+    """Read raw extract ``name`` from ``root`` with its declared schema (the
+    files are matched by column name; a declared column absent from the files
+    reads as null)."""
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(extract_path(root, name))
     return conform(df, RAW_SCHEMAS[name], columns, tokens)
 
 
