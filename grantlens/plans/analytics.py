@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions import floored_ratio, round_half_even
-from grantlens.operators import top_k
+from grantlens.operators import split_hot_join, top_k
 
 # Countries compared in the race series, leader first.
 RACE_COUNTRIES = ("US", "CN")
@@ -85,17 +85,14 @@ def top_companies_sql(patent_companies: DataFrame, companies: DataFrame, n: int
 
 def country_patents(patent_inventors: DataFrame, inventors: DataFrame) -> DataFrame:
     """Distinct (country, patent_id) pairs: a patent belongs to every country
-    among its inventors. Empty or missing countries are dropped."""
+    among its inventors. Empty or missing countries are dropped. Inventors
+    with a very large number of links are joined by broadcast, so one
+    prolific inventor does not load a single task."""
     places = inventors.select("inventor_id", "country").filter(
         F.col("country").isNotNull() & (F.col("country") != "")
     )
-    return (
-        patent_inventors.filter(F.col("patent_id").isNotNull())
-        .select("patent_id", "inventor_id")
-        .join(places, "inventor_id")
-        .select("country", "patent_id")
-        .distinct()
-    )
+    links = patent_inventors.filter(F.col("patent_id").isNotNull()).select("patent_id", "inventor_id")
+    return split_hot_join(links, places, "inventor_id").select("country", "patent_id").distinct()
 
 
 def top_countries(patent_inventors: DataFrame, inventors: DataFrame, n: int = 30) -> DataFrame:
@@ -303,10 +300,11 @@ def country_race(
     inventor country, for ``countries``; ordered by year, then country."""
     places = inventors.select("inventor_id", "country").filter(F.col("country").isin(*countries))
     years = patents.select("patent_id", "year").filter(F.col("year") >= since)
+    # Dated links first (patent_id is unique in patents), then countries,
+    # with hot inventors joined by broadcast.
+    dated = patent_inventors.select("patent_id", "inventor_id").join(years, "patent_id")
     return (
-        patent_inventors.select("patent_id", "inventor_id")
-        .join(places, "inventor_id")
-        .join(years, "patent_id")
+        split_hot_join(dated, places, "inventor_id")
         .select("year", "country", "patent_id")
         .distinct()
         .groupBy("year", "country")

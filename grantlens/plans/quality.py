@@ -23,18 +23,21 @@ def primary_key_violations(df: DataFrame, table: str, keys: list[str]) -> DataFr
 
 def foreign_key_violations(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose non-null ``column`` has no match in ``parent``; a null is
-    never a violation."""
-    orphans = (
+    never a violation. Child rows are counted per value first, so the
+    anti-join sees one row per distinct value however often it repeats."""
+    per_value = (
         child.select(column)
         .filter(F.col(column).isNotNull())
-        .join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    orphans = per_value.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
     return orphans.agg(
         F.lit("foreign").alias("kind"),
         F.lit(table).alias("table_name"),
         F.lit(column).alias("columns"),
-        F.count_distinct(column).alias("violating_keys"),
-        F.count(F.lit(1)).alias("violating_rows"),
+        F.count(F.lit(1)).alias("violating_keys"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"),
     )
 
 

@@ -35,12 +35,24 @@ def country_specialisation(
     patent_inventors: DataFrame, inventors: DataFrame, primary: DataFrame, countries=MAJOR_COUNTRIES
 ) -> DataFrame:
     """Patents per (lead inventor country, primary technology area); a patent
-    with two lead inventors counts once per lead inventor."""
-    leads = lead_countries(patent_inventors, inventors, countries)
+    with two lead inventors counts once per lead inventor.
+
+    Lead links meet the primary areas first (both keyed by patent), and are
+    counted per (inventor, area) before the inventor countries are joined:
+    a prolific inventor is then a handful of rows, not a hot join key.
+    """
+    places = inventors.select("inventor_id", "country").filter(F.col("country").isin(*countries))
+    per_inventor = (
+        patent_inventors.filter(F.col("inventor_sequence") == 0)
+        .select("patent_id", "inventor_id")
+        .join(primary.select("patent_id", "technology_area"), "patent_id")
+        .groupBy("inventor_id", "technology_area")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return (
-        leads.join(primary.select("patent_id", "technology_area"), "patent_id")
+        per_inventor.join(places, "inventor_id")
         .groupBy("country", "technology_area")
-        .agg(F.count(F.lit(1)).alias("patents"))
+        .agg(F.sum("n").cast("bigint").alias("patents"))
         .orderBy("country", "technology_area")
     )
 
