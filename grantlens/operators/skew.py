@@ -2,27 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more fact rows than this is joined by broadcast. The number of
-# such keys is at most (fact rows / HOT_KEY_ROWS), which bounds the
-# broadcast side.
+# A key with more fact rows than this is spread over several tasks. The
+# number of such keys is at most (fact rows / HOT_KEY_ROWS), which bounds
+# the broadcast list of hot keys.
 HOT_KEY_ROWS = 5_000_000
+# Number of tasks a hot key is spread over.
+HOT_KEY_BUCKETS = 64
+
+
+def hot_keys(source: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows in ``source`` (partially
+    aggregated count; at most rows/hot_rows keys)."""
+    return source.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(key)
 
 
-def split_hot_join(facts: DataFrame, dim: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Inner join of ``facts`` to ``dim`` (unique on ``key``) that keeps a
-    hot key out of a single task.
+def salted_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    hot_rows: int = HOT_KEY_ROWS,
+    buckets: int = HOT_KEY_BUCKETS,
+    hot_source: DataFrame | None = None,
+) -> DataFrame:
+    """Inner join of ``facts`` to ``dim`` (unique on ``key``) in which a hot
+    key is spread over ``buckets`` tasks instead of one.
 
-    Keys with more than ``hot_rows`` fact rows are found with a partially
-    aggregated count; their dim rows (at most facts/hot_rows of them) are
-    broadcast and joined map-side, while all other keys take the ordinary
-    shuffle join. The union of both parts equals the plain join.
+    Hot keys are those with more than ``hot_rows`` rows in ``hot_source``
+    (default ``facts``; any superset of the fact rows per key will do, such
+    as the raw rows before a dedupe). A hot key's fact rows get a salt from
+    a hash of ``spread_by`` (deterministic, so a re-run task sends every row
+    to the same place), its dim row is repeated once per salt, and the join
+    runs on (key, salt). Other keys keep salt 0 and join as usual. The
+    result equals the plain join.
     """
-    hot = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(key)
-    hot_dim = dim.join(F.broadcast(hot), key, "left_semi")
-    tagged = facts.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
-    cold = tagged.filter(F.col("_hot").isNull()).drop("_hot").join(dim, key)
-    warm = tagged.filter(F.col("_hot")).drop("_hot").join(F.broadcast(hot_dim), key)
-    return cold.unionByName(warm)
+    hot = F.broadcast(hot_keys(hot_source if hot_source is not None else facts, key, hot_rows).withColumn("_hot", F.lit(True)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)).cast("int")
+    salted_facts = facts.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))
+    ).drop("_hot")
+    salted_dim = dim.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    return salted_facts.join(salted_dim, [key, "_salt"]).drop("_salt")

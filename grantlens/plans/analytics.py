@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions import floored_ratio, round_half_even
-from grantlens.operators import split_hot_join, top_k
+from grantlens.operators import salted_join, top_k
 
 # Countries compared in the race series, leader first.
 RACE_COUNTRIES = ("US", "CN")
@@ -83,23 +83,34 @@ def top_companies_sql(patent_companies: DataFrame, companies: DataFrame, n: int
     return _top_companies(patent_companies, companies, n, require_country=False)
 
 
-def country_patents(patent_inventors: DataFrame, inventors: DataFrame) -> DataFrame:
+def country_patents(
+    patent_inventors: DataFrame, inventors: DataFrame, link_rows: DataFrame | None = None
+) -> DataFrame:
     """Distinct (country, patent_id) pairs: a patent belongs to every country
     among its inventors. Empty or missing countries are dropped. Inventors
-    with a very large number of links are joined by broadcast, so one
-    prolific inventor does not load a single task."""
+    with a very large number of links are spread over several tasks (salted
+    join), so one prolific inventor does not load a single task.
+    ``link_rows`` (inventor_id of the raw link rows, before their dedupe) is
+    a cheaper source for finding such inventors; by default the links are
+    counted."""
     places = inventors.select("inventor_id", "country").filter(
         F.col("country").isNotNull() & (F.col("country") != "")
     )
     links = patent_inventors.filter(F.col("patent_id").isNotNull()).select("patent_id", "inventor_id")
-    return split_hot_join(links, places, "inventor_id").select("country", "patent_id").distinct()
+    return (
+        salted_join(links, places, "inventor_id", ["patent_id"], hot_source=link_rows)
+        .select("country", "patent_id")
+        .distinct()
+    )
 
 
-def top_countries(patent_inventors: DataFrame, inventors: DataFrame, n: int = 30) -> DataFrame:
+def top_countries(
+    patent_inventors: DataFrame, inventors: DataFrame, n: int = 30, link_rows: DataFrame | None = None
+) -> DataFrame:
     """The ``n`` inventor countries with the most distinct patents (ties:
     country ascending). Distinct pairs are shuffled on (country, patent), so
     a dominant country does not land in one task."""
-    per_country = country_patents(patent_inventors, inventors).groupBy("country").agg(
+    per_country = country_patents(patent_inventors, inventors, link_rows).groupBy("country").agg(
         F.count(F.lit(1)).alias("patent_count")
     )
     return top_k(per_country, [F.desc("patent_count"), F.asc("country")], n)
@@ -295,16 +306,18 @@ def country_race(
     patents: DataFrame,
     countries=RACE_COUNTRIES,
     since: int = 1990,
+    link_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct patents per grant year (from ``since``, no upper bound) and
-    inventor country, for ``countries``; ordered by year, then country."""
+    inventor country, for ``countries``; ordered by year, then country.
+    ``link_rows`` as in :func:`country_patents`."""
     places = inventors.select("inventor_id", "country").filter(F.col("country").isin(*countries))
     years = patents.select("patent_id", "year").filter(F.col("year") >= since)
     # Dated links first (patent_id is unique in patents), then countries,
-    # with hot inventors joined by broadcast.
+    # with hot inventors spread over several tasks.
     dated = patent_inventors.select("patent_id", "inventor_id").join(years, "patent_id")
     return (
-        split_hot_join(dated, places, "inventor_id")
+        salted_join(dated, places, "inventor_id", ["patent_id"], hot_source=link_rows)
         .select("year", "country", "patent_id")
         .distinct()
         .groupBy("year", "country")

@@ -75,6 +75,13 @@ class PatentModel:
             self.raw("g_inventor_disambiguated", ["patent_id", "inventor_id", "inventor_sequence"])
         )
 
+    @cached_property
+    def inventor_link_rows(self) -> DataFrame | None:
+        """inventor_id of every raw link row with an inventor (before the
+        link dedupe): a cheap, narrow source for finding prolific inventors."""
+        rows = self.raw("g_inventor_disambiguated", ["inventor_id"])
+        return rows.filter(rows["inventor_id"].isNotNull())
+
     @cached_property
     def companies(self) -> DataFrame:
         return clean.clean_companies(self.raw("g_assignee_disambiguated"), self.location)
@@ -124,6 +131,10 @@ class StoredModel(PatentModel):
     def inventors(self) -> DataFrame:
         return self._read("inventors")
 
+    @cached_property
+    def inventor_link_rows(self) -> DataFrame | None:
+        return None
+
     @cached_property
     def patent_inventors(self) -> DataFrame:
         return self._read("patent_inventors")

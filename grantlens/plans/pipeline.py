@@ -123,7 +123,9 @@ def analysis_results(model: PatentModel) -> dict[str, DataFrame]:
     return {
         "result_q1_top_inventors": analytics.top_inventors(m.patent_inventors, m.inventors),
         "result_q2_top_companies": analytics.top_companies(m.patent_companies, m.companies),
-        "result_q3_countries": analytics.top_countries(m.patent_inventors, m.inventors),
+        "result_q3_countries": analytics.top_countries(
+            m.patent_inventors, m.inventors, link_rows=m.inventor_link_rows
+        ),
         "result_q4_yearly_trends": analytics.yearly_trends(m.patent_years),
         "result_q5_join": analytics.patent_details(
             m.patent_titles, m.patent_inventors, m.inventors, m.patent_companies, m.companies
@@ -131,7 +133,9 @@ def analysis_results(model: PatentModel) -> dict[str, DataFrame]:
         "result_q6_cte": analytics.top_inventor_per_country(m.patent_inventors, m.inventors),
         "result_q7_ranking": analytics.inventor_rankings(m.patent_inventors, m.inventors),
         "result_innovation_velocity": analytics.innovation_velocity(m.patent_companies, m.patent_years, m.companies),
-        "result_china_vs_usa": analytics.country_race(m.patent_inventors, m.inventors, m.patent_years),
+        "result_china_vs_usa": analytics.country_race(
+            m.patent_inventors, m.inventors, m.patent_years, link_rows=m.inventor_link_rows
+        ),
     }
 
 

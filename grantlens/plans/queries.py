@@ -91,7 +91,7 @@ def top_companies_sql(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def top_countries(spark: SparkSession, raw_root: str) -> DataFrame:
     m = _m(spark, raw_root)
-    return analytics.top_countries(m.patent_inventors, m.inventors)
+    return analytics.top_countries(m.patent_inventors, m.inventors, link_rows=m.inventor_link_rows)
 
 
 def yearly_trends(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -130,7 +130,7 @@ def innovation_velocity(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def country_race(spark: SparkSession, raw_root: str) -> DataFrame:
     m = _m(spark, raw_root)
-    return analytics.country_race(m.patent_inventors, m.inventors, m.patent_years)
+    return analytics.country_race(m.patent_inventors, m.inventors, m.patent_years, link_rows=m.inventor_link_rows)
 
 
 def race_crossover(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -207,7 +207,7 @@ def leaderboards(spark: SparkSession, raw_root: str) -> DataFrame:
     return reports.leaderboards(
         analytics.top_inventors(m.patent_inventors, m.inventors),
         analytics.top_companies(m.patent_companies, m.companies),
-        analytics.top_countries(m.patent_inventors, m.inventors),
+        analytics.top_countries(m.patent_inventors, m.inventors, link_rows=m.inventor_link_rows),
         analytics.innovation_velocity(m.patent_companies, m.patent_years, m.companies),
     )
 
@@ -219,7 +219,7 @@ def report_document(spark: SparkSession, raw_root: str) -> DataFrame:
         m.patent_years,
         analytics.top_inventors(m.patent_inventors, m.inventors),
         analytics.top_companies(m.patent_companies, m.companies),
-        reports.country_share(analytics.top_countries(m.patent_inventors, m.inventors)),
+        reports.country_share(analytics.top_countries(m.patent_inventors, m.inventors, link_rows=m.inventor_link_rows)),
         analytics.yearly_trends(m.patent_years),
         analytics.innovation_velocity(m.patent_companies, m.patent_years, m.companies),
     )

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.operators import salted_join
+
 # Inventor countries compared in the specialisation matrix.
 MAJOR_COUNTRIES = ("US", "CN", "JP", "KR", "DE", "GB", "FR", "TW")
 
@@ -21,14 +23,11 @@ def technology_share(primary: DataFrame) -> DataFrame:
 
 def lead_countries(patent_inventors: DataFrame, inventors: DataFrame, countries=MAJOR_COUNTRIES) -> DataFrame:
     """(patent_id, country) of every lead-inventor link (sequence 0) whose
-    inventor lives in ``countries``; one row per lead inventor."""
+    inventor lives in ``countries``; one row per lead inventor. A prolific
+    lead inventor is spread over several tasks (salted join)."""
     places = inventors.select("inventor_id", "country").filter(F.col("country").isin(*countries))
-    return (
-        patent_inventors.filter(F.col("inventor_sequence") == 0)
-        .select("patent_id", "inventor_id")
-        .join(places, "inventor_id")
-        .select("patent_id", "country")
-    )
+    leads = patent_inventors.filter(F.col("inventor_sequence") == 0).select("patent_id", "inventor_id")
+    return salted_join(leads, places, "inventor_id", ["patent_id"]).select("patent_id", "country")
 
 
 def country_specialisation(

@@ -24,6 +24,7 @@ from grantlens.plans.clean import clean_cpc, primary_classification
 from grantlens.plans.technology import MAJOR_COUNTRIES, lead_countries
 from grantlens.sources.extracts import conform
 from grantlens.sources.schemas import RAW_SCHEMAS
+from grantlens.sources.tables import write_parquet
 
 FIRST_PRIMARY_SCHEMA = "patent_id string, technology_area string, line_no bigint"
 SEEN_STATE_SCHEMA = "seen boolean"
@@ -118,8 +119,10 @@ def country_specialisation_stream(
     countries=MAJOR_COUNTRIES,
 ) -> DataFrame:
     """Process every file under ``source`` against the static lead-inventor
-    countries and return the running country specialisation."""
-    leads = lead_countries(patent_inventors, inventors, countries)
+    countries and return the running country specialisation. The static
+    side is written once under ``work_dir`` so micro-batches read it instead
+    of recomputing the joins behind it."""
+    leads = write_parquet(lead_countries(patent_inventors, inventors, countries), os.path.join(work_dir, "lead_countries"))
     counts = country_specialisation_counts(read_cpc_stream(spark, source, files_per_trigger), leads)
     result = os.path.join(work_dir, "country_specialisation")
     run_complete(counts, result, os.path.join(work_dir, "checkpoint_country_specialisation"))

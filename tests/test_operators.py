@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grantlens.operators import (
     first_per_key,
-    split_hot_join,
+    salted_join,
     top_n_with_others,
     with_sorted_position,
     zero_filled_long,
@@ -27,13 +27,14 @@ def test_first_per_key_matches_brute_force(spark):
     assert got == {(k, line, v) for k, (line, v) in best.items()}
 
 
-def test_split_hot_join_equals_plain_join(spark):
+def test_salted_join_equals_plain_join(spark):
     # one key holds most fact rows; a threshold of 5 makes it hot
     facts = [("hot", i) for i in range(40)] + [(f"k{i % 7}", 100 + i) for i in range(20)] + [("nodim", 1)]
     dim = [("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(7)]
     fdf = spark.createDataFrame(facts, "key string, fact long")
     ddf = spark.createDataFrame(dim, "key string, attr string")
-    got = sorted(tuple(r) for r in split_hot_join(fdf, ddf, "key", hot_rows=5).select("key", "fact", "attr").collect())
+    joined = salted_join(fdf, ddf, "key", ["fact"], hot_rows=5, buckets=4)
+    got = sorted(tuple(r) for r in joined.select("key", "fact", "attr").collect())
     want = sorted(tuple(r) for r in fdf.join(ddf, "key").select("key", "fact", "attr").collect())
     assert got == want and len(got) == 60
 
