@@ -340,3 +340,59 @@ def race_crossover(race: DataFrame, leader: str = RACE_COUNTRIES[0], challenger:
     return top_k(hit, [F.asc("year")], 1).select(
         "year", F.col("leader").alias(f"{leader.lower()}_patents"), F.col("challenger").alias(f"{challenger.lower()}_patents")
     )
+
+
+def team_size_trends(patents: DataFrame, patent_inventors: DataFrame, lo: int = 1976, hi: int = 2025) -> DataFrame:
+    """Inventor team sizes per grant year in ``[lo, hi]``: patents, mean and
+    largest number of distinct inventors per patent (a patent without
+    inventor links counts as 0), and the share of single-inventor patents
+    (both 4 places, ties to even). Team sizes are aggregated per patent
+    before the join to patents, which is unique on patent_id."""
+    sizes = (
+        patent_inventors.select("patent_id", "inventor_id")
+        .distinct()
+        .groupBy("patent_id")
+        .agg(F.count(F.lit(1)).alias("team"))
+    )
+    dated = patents.select("patent_id", "year").filter(F.col("year").between(lo, hi))
+    per_patent = dated.join(sizes, "patent_id", "left").withColumn("team", F.coalesce("team", F.lit(0)))
+    return (
+        per_patent.groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("patents"),
+            F.sum("team").alias("_members"),
+            F.max("team").cast("bigint").alias("max_team_size"),
+            F.count_if(F.col("team") == 1).alias("_solo"),
+        )
+        .select(
+            "year",
+            "patents",
+            round_half_even(F.col("_members") / F.col("patents"), 4).alias("mean_team_size"),
+            "max_team_size",
+            round_half_even(F.col("_solo") / F.col("patents"), 4).alias("solo_share"),
+        )
+        .orderBy("year")
+    )
+
+
+def assignee_type_trends(
+    patents: DataFrame, patent_companies: DataFrame, companies: DataFrame, lo: int = 1976, hi: int = 2025
+) -> DataFrame:
+    """Distinct patents per grant year in ``[lo, hi]`` and assignee type
+    (2 US company, 3 foreign company, 4 US person, 5 foreign person, 6-7
+    government), over all assignees of a patent; a patent counts once for
+    each type among its owners. Unknown types are left out."""
+    types = companies.select("company_id", "assignee_type").filter(F.col("assignee_type").isNotNull())
+    dated = patents.select("patent_id", "year").filter(F.col("year").between(lo, hi))
+    typed = (
+        patent_companies.select("patent_id", "company_id")
+        .join(types, "company_id")
+        .select("patent_id", "assignee_type")
+        .distinct()
+    )
+    return (
+        typed.join(dated, "patent_id")
+        .groupBy("year", "assignee_type")
+        .agg(F.count(F.lit(1)).alias("patent_count"))
+        .orderBy("year", "assignee_type")
+    )

@@ -133,6 +133,16 @@ def country_race(spark: SparkSession, raw_root: str) -> DataFrame:
     return analytics.country_race(m.patent_inventors, m.inventors, m.patent_years, link_rows=m.inventor_link_rows)
 
 
+def team_size_trends(spark: SparkSession, raw_root: str) -> DataFrame:
+    m = _m(spark, raw_root)
+    return analytics.team_size_trends(m.patent_years, m.patent_inventors)
+
+
+def assignee_type_trends(spark: SparkSession, raw_root: str) -> DataFrame:
+    m = _m(spark, raw_root)
+    return analytics.assignee_type_trends(m.patent_years, m.patent_companies, m.companies)
+
+
 def race_crossover(spark: SparkSession, raw_root: str) -> DataFrame:
     return analytics.race_crossover(country_race(spark, raw_root))
 
