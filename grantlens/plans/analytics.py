@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions import floored_ratio, round_half_even
 from grantlens.operators import salted_join, top_k
+from grantlens.sources.tables import checkpointed
 
 # Countries compared in the race series, leader first.
 RACE_COUNTRIES = ("US", "CN")
@@ -145,7 +146,8 @@ def patent_details(
     order. Those three bounded prefixes are taken first; the joins then run
     on at most ``n`` rows per side instead of the whole tables.
     """
-    head = top_k(patents.select("patent_id", "title", "year"), [F.asc("patent_id")], n)
+    # used three times below, so computed once
+    head = checkpointed(top_k(patents.select("patent_id", "title", "year"), [F.asc("patent_id")], n))
     head_ids = F.broadcast(head.select("patent_id"))
     lead_inv = top_k(
         patent_inventors.filter(F.col("inventor_sequence") == 0)
@@ -161,14 +163,17 @@ def patent_details(
         [F.asc("patent_id"), F.asc("company_id")],
         n,
     )
-    # Right outer joins with the bounded side broadcast: the entity tables
-    # are streamed once and never shuffled.
-    inv = inventors.select(
+    # The bounded link prefixes are broadcast into inner joins, so the entity
+    # tables are streamed once and never shuffled; links whose entity is
+    # missing are kept by a left join between the small sides.
+    found_inv = inventors.select(
         "inventor_id", F.col("name").alias("inventor_name"), F.col("country").alias("inventor_country")
-    ).join(F.broadcast(lead_inv), "inventor_id", "right")
-    co = companies.select("company_id", F.col("name").alias("company_name")).join(
-        F.broadcast(lead_co), "company_id", "right"
+    ).join(F.broadcast(lead_inv.select("inventor_id").distinct()), "inventor_id")
+    inv = lead_inv.join(F.broadcast(found_inv), "inventor_id", "left")
+    found_co = companies.select("company_id", F.col("name").alias("company_name")).join(
+        F.broadcast(lead_co.select("company_id").distinct()), "company_id"
     )
+    co = lead_co.join(F.broadcast(found_co), "company_id", "left")
     rows = F.broadcast(head).join(F.broadcast(inv), "patent_id", "left").join(F.broadcast(co), "patent_id", "left")
     return top_k(
         rows,
@@ -201,7 +206,8 @@ def top_inventor_per_country_sql(patent_inventors: DataFrame, inventors: DataFra
     country's maximum is a row, and the limit counts rows. Only the ``n``
     leading countries can contribute, so they are chosen first (a bounded,
     broadcast side) before the per-inventor counts are matched."""
-    counts = inventor_counts(patent_inventors, inventors, require_name=False)
+    # read twice: for the country totals and to match the winners
+    counts = checkpointed(inventor_counts(patent_inventors, inventors, require_name=False))
     per_country = counts.groupBy("country").agg(
         F.sum("patent_count").alias("country_total"), F.max("patent_count").alias("best")
     )
@@ -220,6 +226,7 @@ def top_inventor_per_country_sql(patent_inventors: DataFrame, inventors: DataFra
 
 
 def _rankings(counts: DataFrame, n: int, pct_name: str, pct) -> DataFrame:
+    counts = checkpointed(counts)  # read twice: for the total and the top rows
     total = counts.agg(F.sum("patent_count")).scalar()
     best = top_k(counts, [F.desc("patent_count"), F.asc("inventor_id")], n)
     # Every inventor with a higher count than a chosen one is chosen too, so

@@ -17,7 +17,7 @@ from grantlens.plans.model import CLEAN_TABLES, PatentModel
 from grantlens.plans.quality import integrity_audit as _integrity_audit
 from grantlens.sources.delimited import read_csv, write_csv
 from grantlens.sources.schemas import CLEAN_SCHEMAS
-from grantlens.sources.tables import new_work_dir
+from grantlens.sources.tables import checkpointed, new_work_dir
 
 
 def _m(spark: SparkSession, raw_root: str) -> PatentModel:
@@ -62,9 +62,12 @@ def primary_classification(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def integrity_audit(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Key violations of the clean tables."""
+    """Key violations of the clean tables. Each table feeds several checks,
+    so each is computed once and checkpointed first."""
     m = _m(spark, raw_root)
-    return _integrity_audit(m.patent_years, m.inventors, m.companies, m.patent_inventors, m.patent_companies)
+    tables = [m.patent_years.select("patent_id"), m.inventors.select("inventor_id"), m.companies.select("company_id"),
+              m.patent_inventors, m.patent_companies]
+    return _integrity_audit(*[checkpointed(t) for t in tables])
 
 
 # -- analytical queries ---------------------------------------------------------

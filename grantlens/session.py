@@ -20,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

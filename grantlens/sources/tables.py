@@ -35,6 +35,16 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the session's checkpoint folder,
+    for intermediate results that a plan reads more than once (Spark does
+    not always share identical sub-plans). Runs the job now."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(work_root(spark), "checkpoints"))
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder path under :func:`work_root`."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
