@@ -15,9 +15,10 @@ HOT_KEY_ROWS = 5_000_000
 HOT_KEY_BUCKETS = 64
 
 
-def hot_keys(source: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows in ``source`` (partially
-    aggregated count; at most rows/hot_rows keys)."""
+def hot_keys(source: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
+    """Keys with more than ``hot_rows`` (default :data:`HOT_KEY_ROWS`) rows in
+    ``source`` (partially aggregated count; at most rows/hot_rows keys)."""
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
     return source.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(key)
 
 
@@ -26,8 +27,8 @@ def salted_join(
     dim: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    hot_rows: int = HOT_KEY_ROWS,
-    buckets: int = HOT_KEY_BUCKETS,
+    hot_rows: int | None = None,
+    buckets: int | None = None,
     hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of ``facts`` to ``dim`` (unique on ``key``) in which a hot
@@ -41,6 +42,7 @@ def salted_join(
     runs on (key, salt). Other keys keep salt 0 and join as usual. The
     result equals the plain join.
     """
+    buckets = HOT_KEY_BUCKETS if buckets is None else buckets
     hot = F.broadcast(hot_keys(hot_source if hot_source is not None else facts, key, hot_rows).withColumn("_hot", F.lit(True)))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)).cast("int")
     salted_facts = facts.join(hot, key, "left").withColumn(
