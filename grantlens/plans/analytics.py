@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions import floored_ratio, round_half_even
 from grantlens.operators import salted_join, top_k
-from grantlens.sources.tables import checkpointed
+from grantlens.sources.tables import staged
 
 # Countries compared in the race series, leader first.
 RACE_COUNTRIES = ("US", "CN")
@@ -147,7 +147,7 @@ def patent_details(
     on at most ``n`` rows per side instead of the whole tables.
     """
     # used three times below, so computed once
-    head = checkpointed(top_k(patents.select("patent_id", "title", "year"), [F.asc("patent_id")], n))
+    head = staged(top_k(patents.select("patent_id", "title", "year"), [F.asc("patent_id")], n), "patent_head")
     head_ids = F.broadcast(head.select("patent_id"))
     lead_inv = top_k(
         patent_inventors.filter(F.col("inventor_sequence") == 0)
@@ -207,7 +207,7 @@ def top_inventor_per_country_sql(patent_inventors: DataFrame, inventors: DataFra
     leading countries can contribute, so they are chosen first (a bounded,
     broadcast side) before the per-inventor counts are matched."""
     # read twice: for the country totals and to match the winners
-    counts = checkpointed(inventor_counts(patent_inventors, inventors, require_name=False))
+    counts = staged(inventor_counts(patent_inventors, inventors, require_name=False), "inventor_counts")
     per_country = counts.groupBy("country").agg(
         F.sum("patent_count").alias("country_total"), F.max("patent_count").alias("best")
     )
@@ -226,7 +226,7 @@ def top_inventor_per_country_sql(patent_inventors: DataFrame, inventors: DataFra
 
 
 def _rankings(counts: DataFrame, n: int, pct_name: str, pct) -> DataFrame:
-    counts = checkpointed(counts)  # read twice: for the total and the top rows
+    counts = staged(counts, "inventor_counts")  # read twice: for the total and the top rows
     total = counts.agg(F.sum("patent_count")).scalar()
     best = top_k(counts, [F.desc("patent_count"), F.asc("inventor_id")], n)
     # Every inventor with a higher count than a chosen one is chosen too, so

@@ -17,7 +17,7 @@ from grantlens.plans.model import CLEAN_TABLES, PatentModel
 from grantlens.plans.quality import integrity_audit as _integrity_audit
 from grantlens.sources.delimited import read_csv, write_csv
 from grantlens.sources.schemas import CLEAN_SCHEMAS
-from grantlens.sources.tables import checkpointed, new_work_dir
+from grantlens.sources.tables import new_work_dir, staged
 
 
 def _m(spark: SparkSession, raw_root: str) -> PatentModel:
@@ -63,11 +63,11 @@ def primary_classification(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     """Key violations of the clean tables. Each table feeds several checks,
-    so each is computed once and checkpointed first."""
+    so each is computed once and staged as a written table first."""
     m = _m(spark, raw_root)
     tables = [m.patent_years.select("patent_id"), m.inventors.select("inventor_id"), m.companies.select("company_id"),
               m.patent_inventors, m.patent_companies]
-    return _integrity_audit(*[checkpointed(t) for t in tables])
+    return _integrity_audit(*[staged(t) for t in tables])
 
 
 # -- analytical queries ---------------------------------------------------------
@@ -170,9 +170,7 @@ def technology_trends(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     m = _m(spark, raw_root)
-    return reports.dataset_summary(
-        m.patent_years, m.inventors, m.companies, m.cpc_classifications, analytics.yearly_trends(m.patent_years)
-    )
+    return reports.dataset_summary(m.patent_years, m.inventors, m.companies, m.cpc_classifications)
 
 
 def country_share(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -215,26 +213,38 @@ def race_latest(spark: SparkSession, raw_root: str) -> DataFrame:
     return reports.race_latest(country_race(spark, raw_root))
 
 
+def _shared(m: PatentModel, with_years: bool) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Clean tables that a composite report reads several times, each
+    computed once and staged as a written table."""
+    years = staged(m.patent_years, "patent_years") if with_years else m.patent_years
+    return (years,) + tuple(
+        staged(t, name) for name, t in (("inventors", m.inventors), ("patent_inventors", m.patent_inventors),
+                                        ("companies", m.companies), ("patent_companies", m.patent_companies))
+    )
+
+
 def leaderboards(spark: SparkSession, raw_root: str) -> DataFrame:
     m = _m(spark, raw_root)
+    years, people, links, owners, owner_links = _shared(m, with_years=False)
     return reports.leaderboards(
-        analytics.top_inventors(m.patent_inventors, m.inventors),
-        analytics.top_companies(m.patent_companies, m.companies),
-        analytics.top_countries(m.patent_inventors, m.inventors, link_rows=m.inventor_link_rows),
-        analytics.innovation_velocity(m.patent_companies, m.patent_years, m.companies),
+        analytics.top_inventors(links, people),
+        analytics.top_companies(owner_links, owners),
+        analytics.top_countries(links, people, link_rows=m.inventor_link_rows),
+        analytics.innovation_velocity(owner_links, years, owners),
     )
 
 
 def report_document(spark: SparkSession, raw_root: str) -> DataFrame:
     m = _m(spark, raw_root)
+    years, people, links, owners, owner_links = _shared(m, with_years=True)
     return reports.report_document(
         spark,
-        m.patent_years,
-        analytics.top_inventors(m.patent_inventors, m.inventors),
-        analytics.top_companies(m.patent_companies, m.companies),
-        reports.country_share(analytics.top_countries(m.patent_inventors, m.inventors, link_rows=m.inventor_link_rows)),
-        analytics.yearly_trends(m.patent_years),
-        analytics.innovation_velocity(m.patent_companies, m.patent_years, m.companies),
+        years,
+        analytics.top_inventors(links, people),
+        analytics.top_companies(owner_links, owners),
+        reports.country_share(analytics.top_countries(links, people, link_rows=m.inventor_link_rows)),
+        analytics.yearly_trends(years),
+        analytics.innovation_velocity(owner_links, years, owners),
     )
 
 

@@ -17,22 +17,29 @@ from grantlens.plans.analytics import RACE_COUNTRIES
 
 
 def dataset_summary(
-    patents: DataFrame, inventors: DataFrame, companies: DataFrame, cpc: DataFrame, yearly: DataFrame
+    patents: DataFrame, inventors: DataFrame, companies: DataFrame, cpc: DataFrame, lo: int = 1976, hi: int = 2025
 ) -> DataFrame:
-    """One row of headline figures, each a scalar subquery over its table."""
+    """One row of headline figures, each table aggregated once as a scalar
+    subquery; the first and last year are those of the yearly series
+    (years within ``[lo, hi]``), null when it is empty."""
     spark = patents.sparkSession
 
     def count(df: DataFrame):
         return df.agg(F.count(F.lit(1))).scalar()
 
-    span = yearly.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    in_range = F.when(F.col("year").between(lo, hi), F.col("year"))
+    figures = patents.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"), F.min(in_range).alias("first"), F.max(in_range).alias("last")
+        ).alias("f")
+    ).scalar()
     return spark.range(1).select(
-        count(patents).alias("total_patents"),
+        figures.getField("n").alias("total_patents"),
         count(inventors).alias("total_inventors"),
         count(companies).alias("total_companies"),
         count(cpc).alias("total_cpc_records"),
-        span.select("lo").scalar().cast("int").alias("first_year"),
-        span.select("hi").scalar().cast("int").alias("last_year"),
+        figures.getField("first").cast("int").alias("first_year"),
+        figures.getField("last").cast("int").alias("last_year"),
     )
 
 

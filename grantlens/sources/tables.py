@@ -35,14 +35,13 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved under the session's checkpoint folder,
-    for intermediate results that a plan reads more than once (Spark does
-    not always share identical sub-plans). Runs the job now."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(work_root(spark), "checkpoints"))
-    return df.checkpoint(eager=True)
+def staged(df: DataFrame, label: str = "stage") -> DataFrame:
+    """``df`` computed once, written as Parquet to a fresh folder under the
+    session's shared work folder and read back: for intermediate results a
+    plan reads more than once (Spark does not always share identical
+    sub-plans). The lineage ends at the written table, and later reads get
+    column pruning. Runs the job now."""
+    return write_parquet(df, new_work_dir(df.sparkSession, label))
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
