@@ -20,9 +20,10 @@ from grantlens.plans.clean import clean_cpc
 from grantlens.plans.model import CLEAN_TABLES, PatentModel, StoredModel
 from grantlens.sources.delimited import write_csv
 from grantlens.sources.extracts import conform
-from grantlens.sources.schemas import RAW_SCHEMAS
+from grantlens.sources.schemas import RAW_SCHEMAS, RESULT_SCHEMAS
 from grantlens.sources.tables import (
     append_to_table,
+    read_catalog_table,
     register_table,
     row_counts,
     save_catalog_table,
@@ -110,6 +111,12 @@ def load_clean_tables(
     return row_counts(loaded)
 
 
+def read_result(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """Stored result table ``name``; empty, with its declared columns, when
+    it has not been written."""
+    return read_catalog_table(spark, name, RESULT_SCHEMAS[name], database)
+
+
 def store_result(df: DataFrame, name: str, out_root: str, database: str | None = None) -> DataFrame:
     """Store one result as catalog table ``name`` and export it as CSV."""
     stored = save_catalog_table(df, name, os.path.join(out_root, "results", name), "overwrite", database)

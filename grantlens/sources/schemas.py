@@ -69,3 +69,28 @@ CLEAN_SCHEMAS: dict[str, StructType] = {
         ("cpc_subclass", S), ("cpc_group", S), ("cpc_type", S), ("technology_area", S), ("line_no", L),
     ),
 }
+
+# Stored analysis results, as DDL strings.
+RESULT_SCHEMAS: dict[str, str] = {
+    "result_q1_top_inventors": "inventor_id string, name string, country string, patent_count bigint",
+    "result_q2_top_companies": "company_id string, name string, country string, patent_count bigint",
+    "result_q3_countries": "country string, patent_count bigint",
+    "result_q4_yearly_trends": "year int, patent_count bigint",
+    "result_q5_join": (
+        "patent_id string, title string, year int, inventor_name string, inventor_country string, company_name string"
+    ),
+    "result_q6_cte": (
+        "inventor_id string, top_inventor string, country string, inventor_patents bigint, country_total bigint"
+    ),
+    "result_q7_ranking": (
+        "inventor_id string, name string, country string, patent_count bigint, overall_rank bigint, "
+        "rank_in_country bigint, pct_of_all double"
+    ),
+    "result_innovation_velocity": (
+        "name string, recent_patents bigint, historical_patents bigint, velocity_ratio double"
+    ),
+    "result_china_vs_usa": "year int, country string, patent_count bigint",
+    "result_technology_share": "technology_area string, patent_count bigint",
+    "result_country_tech_specialisation": "country string, technology_area string, patents bigint",
+    "result_technology_trends": "year int, technology_area string, patent_count bigint",
+}

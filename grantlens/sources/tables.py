@@ -100,9 +100,11 @@ def append_to_table(df: DataFrame, name: str, path: str, database: str | None =
     return save_catalog_table(df, name, path, "append", database)
 
 
-def read_catalog_table(spark: SparkSession, name: str, schema: StructType, database: str | None = None) -> DataFrame:
-    """Catalog table ``name``, or an empty table of ``schema`` when it does
-    not exist."""
+def read_catalog_table(
+    spark: SparkSession, name: str, schema: StructType | str, database: str | None = None
+) -> DataFrame:
+    """Catalog table ``name``, or an empty table of ``schema`` (a StructType
+    or DDL string) when it does not exist."""
     qualified = f"{database}.{name}" if database else name
     if spark.catalog.tableExists(qualified):
         return spark.table(qualified)

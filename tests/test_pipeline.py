@@ -30,6 +30,8 @@ def test_full_run_and_rerun(spark, scratch, sf001):
         assert spark.table(f"{db}.{name}").count() == first[name]
     assert first["result_q1_top_inventors"] == queries.top_inventors(spark, sf001).count()
     assert first["result_technology_trends"] == queries.technology_trends(spark, sf001).count()
+    stored = pipeline.read_result(spark, "result_q1_top_inventors", db)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, queries.top_inventors(spark, sf001).collect()))
     exports = os.path.join(scratch, "exports")
     assert set(os.listdir(exports)) >= {"clean_patents.csv", "top_inventors.csv", "technology_trends.csv", "china_vs_usa.csv"}
     patents_csv = read_csv(spark, os.path.join(exports, "clean_patents.csv"), CLEAN_SCHEMAS["patents"])
@@ -53,6 +55,8 @@ def test_load_append_and_missing_result(spark, scratch, sf001):
     assert twice == {k: 2 * v for k, v in once.items()}
     empty = read_catalog_table(spark, "result_never_written", CLEAN_SCHEMAS["patents"], db)
     assert empty.count() == 0 and empty.columns == CLEAN_SCHEMAS["patents"].fieldNames()
+    missing = pipeline.read_result(spark, "result_q7_ranking", "grantlens_test_empty_db")
+    assert missing.count() == 0 and missing.columns[-1] == "pct_of_all"
 
 
 def test_query_errors_raise(spark):
