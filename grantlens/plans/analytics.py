@@ -403,3 +403,27 @@ def assignee_type_trends(
         .agg(F.count(F.lit(1)).alias("patent_count"))
         .orderBy("year", "assignee_type")
     )
+
+
+def gender_share_by_country(inventors: DataFrame) -> DataFrame:
+    """Inventors per country and gender code (a missing code is its own
+    group), with the share of the country's inventors (4 places, ties to
+    even). Countries that are missing are left out. One aggregation by
+    (country, gender) with partial aggregation, then country totals from that
+    small result."""
+    per_gender = (
+        inventors.filter(F.col("country").isNotNull())
+        .groupBy("country", "gender_code")
+        .agg(F.count(F.lit(1)).alias("inventors"))
+    )
+    totals = per_gender.groupBy("country").agg(F.sum("inventors").alias("_total"))
+    return (
+        per_gender.join(totals, "country")
+        .select(
+            "country",
+            "gender_code",
+            "inventors",
+            round_half_even(F.col("inventors") / F.col("_total"), 4).alias("share"),
+        )
+        .orderBy("country", F.asc_nulls_first("gender_code"))
+    )

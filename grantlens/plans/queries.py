@@ -146,6 +146,10 @@ def assignee_type_trends(spark: SparkSession, raw_root: str) -> DataFrame:
     return analytics.assignee_type_trends(m.patent_years, m.patent_companies, m.companies)
 
 
+def gender_share_by_country(spark: SparkSession, raw_root: str) -> DataFrame:
+    return analytics.gender_share_by_country(_m(spark, raw_root).inventors)
+
+
 def race_crossover(spark: SparkSession, raw_root: str) -> DataFrame:
     return analytics.race_crossover(country_race(spark, raw_root))
 

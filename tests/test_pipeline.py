@@ -62,3 +62,12 @@ def test_load_append_and_missing_result(spark, scratch, sf001):
 def test_query_errors_raise(spark):
     with pytest.raises(AnalysisException):
         queries.adhoc_sql(spark, "/nonexistent-folder-for-test", "SELECT 1").collect()
+
+
+def test_materialize_results_counts(spark, scratch, sf001):
+    got = counts(pipeline.materialize_results(spark, sf001, scratch, "grantlens_test_results"))
+    assert set(got) == set(pipeline.RESULT_EXPORTS)
+    assert got["result_q3_countries"] == queries.top_countries(spark, sf001).count()
+    assert got["result_country_tech_specialisation"] == queries.country_specialisation(spark, sf001).count()
+    stored = pipeline.read_result(spark, "result_technology_share", "grantlens_test_results")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, queries.technology_share(spark, sf001).collect()))
