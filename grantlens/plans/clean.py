@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions import assignee_name, full_name, parse_date, technology_area
+from grantlens.functions.dates import DATE_MAX, DATE_MIN
 from grantlens.operators import first_per_key
 
 
@@ -24,7 +25,7 @@ def _first_value(side: DataFrame, key: str, value: str, alias: str) -> DataFrame
 PATENT_ATTRIBUTES = {"title": "patent_title", "patent_type": "patent_type", "num_claims": "num_claims"}
 
 
-def patent_core(patent: DataFrame, attributes=tuple(PATENT_ATTRIBUTES)) -> DataFrame:
+def patent_core(patent: DataFrame, attributes=tuple(PATENT_ATTRIBUTES), date_range=(DATE_MIN, DATE_MAX)) -> DataFrame:
     """One row per patent that is not withdrawn, from its first remaining
     raw row: patent_id, the chosen ``attributes`` (title, patent_type,
     num_claims), grant_date and year.
@@ -33,11 +34,12 @@ def patent_core(patent: DataFrame, attributes=tuple(PATENT_ATTRIBUTES)) -> DataF
     runs before the first-row choice, so a withdrawn first delivery gives way
     to a later correction. Only the chosen attributes travel through the
     first-row aggregation, so year-only queries never shuffle titles.
+    Dates outside ``date_range`` (either end may be None) are invalid.
     """
     raw_cols = [PATENT_ATTRIBUTES[a] for a in attributes]
     kept = patent.filter(F.col("patent_id").isNotNull() & ~F.col("withdrawn").eqNullSafe(1))
     first = first_per_key(kept.select("patent_id", "patent_date", *raw_cols, "line_no"), ["patent_id"], "line_no")
-    grant = parse_date(F.col("patent_date"))
+    grant = parse_date(F.col("patent_date"), *date_range)
     return first.select(
         "patent_id",
         *[F.col(PATENT_ATTRIBUTES[a]).alias(a) for a in attributes],
@@ -50,6 +52,7 @@ def clean_patents(
     patent: DataFrame,
     abstract: DataFrame | None = None,
     application: DataFrame | None = None,
+    date_range=(DATE_MIN, DATE_MAX),
 ) -> DataFrame:
     """The clean ``patents`` table.
 
@@ -59,14 +62,16 @@ def clean_patents(
     per patent before the left joins, so the joins never multiply rows and
     reuse the patent_id partitioning of the reduction.
     """
-    core = patent_core(patent)
+    core = patent_core(patent, date_range=date_range)
     if abstract is not None:
         core = core.join(_first_value(abstract, "patent_id", "patent_abstract", "abstract"), "patent_id", "left")
     else:
         core = core.withColumn("abstract", F.lit(None).cast("string"))
     if application is not None:
         filing = _first_value(application, "patent_id", "filing_date", "_filing_raw")
-        core = core.join(filing, "patent_id", "left").withColumn("filing_date", parse_date(F.col("_filing_raw")))
+        core = core.join(filing, "patent_id", "left").withColumn(
+            "filing_date", parse_date(F.col("_filing_raw"), *date_range)
+        )
     else:
         core = core.withColumn("filing_date", F.lit(None).cast("date"))
     return core.select(

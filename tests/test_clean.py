@@ -89,3 +89,11 @@ def test_cpc_areas_and_primary(spark):
     assert cleaned.count() == 7
     primary = {r["patent_id"]: r["technology_area"] for r in clean.primary_classification(cleaned).collect()}
     assert primary == {"1": "Other", "3": "Other", "4": "Physics"}
+
+
+def test_date_range_is_a_parameter(spark):
+    pat = raw(spark, "g_patent", [patent("1", 1, date="1500-01-01"), patent("2", 2, date="2001-05-01")])
+    default = {r["patent_id"]: r["year"] for r in clean.clean_patents(pat).collect()}
+    assert default == {"1": None, "2": 2001}
+    wide = {r["patent_id"]: r["year"] for r in clean.clean_patents(pat, date_range=(None, None)).collect()}
+    assert wide == {"1": 1500, "2": 2001}

@@ -74,3 +74,9 @@ def test_unseen_patents(spark):
     later = clean.clean_cpc(raw(spark, "g_cpc_current", BATCHES[1] + BATCHES[2]))
     got = {tuple(r) for r in stream.unseen_patents(later, earlier).collect()}
     assert got == {("P5", "Other", 8), ("P3", "Chemistry / Metallurgy", 9)}
+
+
+def test_several_files_per_micro_batch(spark, scratch):
+    pattern = stage(spark, os.path.join(scratch, "src"), BATCHES)
+    got = {tuple(r) for r in stream.technology_share_stream(spark, pattern, os.path.join(scratch, "w"), 3).collect()}
+    assert got == batch_share(spark)
