@@ -149,29 +149,30 @@ def patent_details(
     # used three times below, so computed once
     head = staged(top_k(patents.select("patent_id", "title", "year"), [F.asc("patent_id")], n), "patent_head")
     head_ids = F.broadcast(head.select("patent_id"))
-    lead_inv = top_k(
+    # each prefix is read twice below (entity lookup and left join)
+    lead_inv = staged(top_k(
         patent_inventors.filter(F.col("inventor_sequence") == 0)
         .select("patent_id", "inventor_id")
         .join(head_ids, "patent_id", "left_semi"),
         [F.asc("patent_id"), F.asc("inventor_id")],
         n,
-    )
-    lead_co = top_k(
+    ), "lead_inventor_links")
+    lead_co = staged(top_k(
         patent_companies.filter(F.col("assignee_sequence") == 0)
         .select("patent_id", "company_id")
         .join(head_ids, "patent_id", "left_semi"),
         [F.asc("patent_id"), F.asc("company_id")],
         n,
-    )
-    # The bounded link prefixes are broadcast into inner joins, so the entity
-    # tables are streamed once and never shuffled; links whose entity is
-    # missing are kept by a left join between the small sides.
-    found_inv = inventors.select(
+    ), "lead_company_links")
+    # Only the entities named by the bounded link prefixes are looked up, by
+    # a semi join against the broadcast prefix; links whose entity is missing
+    # are kept by a left join between the small sides.
+    found_inv = inventors.join(F.broadcast(lead_inv.select("inventor_id")), "inventor_id", "left_semi").select(
         "inventor_id", F.col("name").alias("inventor_name"), F.col("country").alias("inventor_country")
-    ).join(F.broadcast(lead_inv.select("inventor_id").distinct()), "inventor_id")
+    )
     inv = lead_inv.join(F.broadcast(found_inv), "inventor_id", "left")
-    found_co = companies.select("company_id", F.col("name").alias("company_name")).join(
-        F.broadcast(lead_co.select("company_id").distinct()), "company_id"
+    found_co = companies.join(F.broadcast(lead_co.select("company_id")), "company_id", "left_semi").select(
+        "company_id", F.col("name").alias("company_name")
     )
     co = lead_co.join(F.broadcast(found_co), "company_id", "left")
     rows = F.broadcast(head).join(F.broadcast(inv), "patent_id", "left").join(F.broadcast(co), "patent_id", "left")
