@@ -18,6 +18,7 @@ from grantlens.functions import (
     short_label,
     technology_area,
 )
+from grantlens.functions.text import null_if_token_sql
 
 
 def one(spark, expr, value, dtype="string"):
@@ -31,6 +32,15 @@ def test_null_tokens_exact_and_case_sensitive(spark):
         assert one(spark, null_if_token, keep) == keep
 
 
+def test_sql_built_token_check_matches(spark):
+    # made-up tokens with a quote and a backslash, to exercise the quoting
+    tokens = ("it's", "a\\b", "NA")
+    df = spark.createDataFrame([("it's",), ("a\\b",), ("NA",), ("x",), (None,)], "v string")
+    got = [r[0] for r in df.select(null_if_token_sql("v", tokens)).collect()]
+    assert got == [None, None, None, "x", None]
+    assert [r[0] for r in df.select(null_if_token(F.col("v"), tokens)).collect()] == got
+
+
 def test_full_name_strips_unicode_space(spark):
     df = spark.createDataFrame(
         [("Ada", None), (None, None), (" Zoë", "Kent　"), ("  ", " "), ("Jo  Ann", "Lee")],
