@@ -12,13 +12,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str, columns: Seque
     """Keep, for each value of ``keys``, the whole row with the smallest
     ``order`` value (first in source order).
 
-    Planned as an aggregation of ``min(struct(order, ...))``: every map task
-    reduces its rows to one per key before the shuffle, so a key holding a
-    large share of all rows costs no more network than any other key.
-    Rows with equal ``order`` must be copies of each other.
+    Planned as one aggregation of ``min_by(column, order)`` per column:
+    every map task reduces its rows to one per key before the shuffle, so a
+    key holding a large share of all rows costs no more network than any
+    other key. The result columns come straight out of the aggregation, so
+    a semi join on the keys above it (a lookup of a few keys) is pushed
+    below it by the optimizer. Rows with equal ``order`` must be copies of
+    each other.
     """
     keys = list(keys)
     rest = [c for c in (columns if columns is not None else df.columns) if c not in keys and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
-    out = df.groupBy(*keys).agg(first)
-    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *rest]])
+    picks = [F.min(order).alias(order)] + [F.min_by(c, order).alias(c) for c in rest]
+    return df.groupBy(*keys).agg(*picks)

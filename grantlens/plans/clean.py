@@ -105,22 +105,17 @@ def _with_place(df: DataFrame, places: DataFrame | None, columns=("city", "state
 def clean_inventors(inventor: DataFrame, location: DataFrame | None = None) -> DataFrame:
     """The clean ``inventors`` table: one row per inventor from its first raw
     row, even when that row lacks a name part or a location that later rows
-    have."""
-    first = first_per_key(
-        inventor.filter(F.col("inventor_id").isNotNull()).select(
-            "inventor_id", "disambig_inventor_name_first", "disambig_inventor_name_last",
-            "gender_code", "location_id", "line_no",
-        ),
-        ["inventor_id"],
-        "line_no",
-    )
-    named = first.select(
+    have. The name is formed on the raw rows, so the first-row aggregation
+    is the last step before the place lookup."""
+    named = inventor.filter(F.col("inventor_id").isNotNull()).select(
         "inventor_id",
         full_name(F.col("disambig_inventor_name_first"), F.col("disambig_inventor_name_last")).alias("name"),
         "gender_code",
         "location_id",
+        "line_no",
     )
-    placed = _with_place(named, _places(location))
+    first = first_per_key(named, ["inventor_id"], "line_no")
+    placed = _with_place(first.drop("line_no"), _places(location))
     return placed.select("inventor_id", "name", "country", "city", "state", "gender_code")
 
 
@@ -138,15 +133,7 @@ def clean_companies(assignee: DataFrame, location: DataFrame | None = None) -> D
     """The clean ``companies`` table: one row per assignee id from its first
     raw row. The name is the organisation exactly as given, else the
     person's name; ids sharing a name stay separate rows."""
-    first = first_per_key(
-        assignee.filter(F.col("assignee_id").isNotNull()).select(
-            "assignee_id", "disambig_assignee_organization", "disambig_assignee_individual_name_first",
-            "disambig_assignee_individual_name_last", "assignee_type", "location_id", "line_no",
-        ),
-        ["assignee_id"],
-        "line_no",
-    )
-    named = first.select(
+    named = assignee.filter(F.col("assignee_id").isNotNull()).select(
         F.col("assignee_id").alias("company_id"),
         assignee_name(
             F.col("disambig_assignee_organization"),
@@ -155,8 +142,10 @@ def clean_companies(assignee: DataFrame, location: DataFrame | None = None) -> D
         ).alias("name"),
         "assignee_type",
         "location_id",
+        "line_no",
     )
-    placed = _with_place(named, _places(location), ("country",))
+    first = first_per_key(named, ["company_id"], "line_no")
+    placed = _with_place(first.drop("line_no"), _places(location), ("country",))
     return placed.select("company_id", "name", "assignee_type", "country")
 
 
