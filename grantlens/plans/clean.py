@@ -172,10 +172,11 @@ def clean_cpc(cpc: DataFrame) -> DataFrame:
 
 def primary_classification(cpc_clean: DataFrame) -> DataFrame:
     """Each patent's primary classification: its sequence-0 row with the
-    smallest line_no. Patents without a sequence-0 row are absent."""
+    smallest line_no. Patents without a sequence-0 row are absent. The
+    subclass is carried for the subclass growth analysis."""
     primary = cpc_clean.filter(F.col("cpc_sequence") == 0).select(
-        "patent_id", "cpc_section", "cpc_group", "technology_area", "line_no"
+        "patent_id", "cpc_section", "cpc_subclass", "cpc_group", "technology_area", "line_no"
     )
     return first_per_key(primary, ["patent_id"], "line_no").select(
-        "patent_id", "cpc_section", "cpc_group", "technology_area", "line_no"
+        "patent_id", "cpc_section", "cpc_subclass", "cpc_group", "technology_area", "line_no"
     )

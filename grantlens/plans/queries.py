@@ -58,7 +58,7 @@ def clean_cpc(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def primary_classification(spark: SparkSession, raw_root: str) -> DataFrame:
     """Each patent's primary classification."""
-    return _m(spark, raw_root).primary
+    return _m(spark, raw_root).primary.select("patent_id", "cpc_section", "cpc_group", "technology_area", "line_no")
 
 
 def integrity_audit(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -170,6 +170,11 @@ def technology_trends(spark: SparkSession, raw_root: str) -> DataFrame:
     return technology.technology_trends(m.primary, m.patent_years)
 
 
+def cpc_subclass_growth(spark: SparkSession, raw_root: str) -> DataFrame:
+    m = _m(spark, raw_root)
+    return technology.subclass_growth(m.primary, m.patent_years)
+
+
 # -- report datasets ----------------------------------------------------------------
 
 def dataset_summary(spark: SparkSession, raw_root: str) -> DataFrame:

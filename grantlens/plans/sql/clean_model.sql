@@ -165,7 +165,7 @@ cpc_classifications AS (
   FROM raw_cpc WHERE patent_id IS NOT NULL AND cpc_section IS NOT NULL
 ),
 primary_classification AS (
-  SELECT patent_id, cpc_section, cpc_group, technology_area, line_no FROM (
+  SELECT patent_id, cpc_section, cpc_subclass, cpc_group, technology_area, line_no FROM (
     SELECT *, row_number() OVER (PARTITION BY patent_id ORDER BY line_no) AS rn
     FROM cpc_classifications WHERE cpc_sequence = 0
   ) WHERE rn = 1

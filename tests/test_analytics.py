@@ -108,3 +108,23 @@ def test_no_others_slice_for_few_areas(spark):
     got = reports.technology_share_with_others(share).collect()
     assert [r["label"] for r in got] == ["Physics", "Electricity"]
     assert abs(sum(r["pct"] for r in got) - 100.0) < 1e-9
+
+
+def test_subclass_growth_periods_and_threshold(spark):
+    # (subclass, recent patents, base patents); years outside both periods and
+    # patents missing from the patents table must not count.
+    plan = [("H01L", 6, 0), ("G06F", 5, 2), ("A61K", 4, 0), ("B60W", 5, 2), ("C07D", 12, 3), (None, 9, 0)]
+    prim, pats = [], []
+    for sub, recent, base in plan:
+        for i in range(recent):
+            prim.append((f"{sub}r{i}", sub)); pats.append((f"{sub}r{i}", 2015 + i % 10))
+        for i in range(base):
+            prim.append((f"{sub}b{i}", sub)); pats.append((f"{sub}b{i}", 2005 + i % 10))
+        prim.append((f"{sub}old", sub)); pats.append((f"{sub}old", 2004))
+        prim.append((f"{sub}new", sub)); pats.append((f"{sub}new", 2025))
+        prim.append((f"{sub}gone", sub))
+    primary = spark.createDataFrame(prim, "patent_id string, cpc_subclass string")
+    got = [tuple(r) for r in technology.subclass_growth(primary, patents(spark, pats)).collect()]
+    assert got == [("H01L", 6, 0, 6.0), ("C07D", 12, 3, 4.0), ("B60W", 5, 2, 2.5), ("G06F", 5, 2, 2.5)]
+    top = technology.subclass_growth(primary, patents(spark, pats), n=2).collect()
+    assert [r["cpc_subclass"] for r in top] == ["H01L", "C07D"]
