@@ -59,3 +59,19 @@ def test_hot_inventor_results_exact(spark, monkeypatch):
     assert got_spec == spec
     leads = {(r["patent_id"], r["country"]) for r in technology.lead_countries(pi, inv).collect()}
     assert leads == {(p, country_of[i]) for p, i, seq in links if seq == 0}
+
+
+def test_hot_key_settings_from_session(spark):
+    links, country_of, pats, pi, inv, pt, pr = data(spark)
+    assert skew.hot_keys(pi, "inventor_id").count() == 0
+    spark.conf.set(skew.HOT_KEY_ROWS_CONF, "20")
+    spark.conf.set(skew.HOT_KEY_BUCKETS_CONF, "5")
+    try:
+        assert [r[0] for r in skew.hot_keys(pi, "inventor_id").collect()] == ["HOT"]
+        places = inv.select("inventor_id", "country")
+        joined = skew.salted_join(pi, places, "inventor_id", ["patent_id"])
+        expected = sorted((p, i, s, country_of[i]) for p, i, s in links)
+        assert sorted(tuple(r) for r in joined.select("patent_id", "inventor_id", "inventor_sequence", "country").collect()) == expected
+    finally:
+        spark.conf.unset(skew.HOT_KEY_ROWS_CONF)
+        spark.conf.unset(skew.HOT_KEY_BUCKETS_CONF)
