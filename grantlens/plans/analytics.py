@@ -389,12 +389,14 @@ def assignee_type_trends(
     """Distinct patents per grant year in ``[lo, hi]`` and assignee type
     (2 US company, 3 foreign company, 4 US person, 5 foreign person, 6-7
     government), over all assignees of a patent; a patent counts once for
-    each type among its owners. Unknown types are left out."""
+    each type among its owners. Unknown types are left out.
+
+    Every link meets its company's type, so a company owning a large share
+    of all patents is spread over several tasks (salted join)."""
     types = companies.select("company_id", "assignee_type").filter(F.col("assignee_type").isNotNull())
     dated = patents.select("patent_id", "year").filter(F.col("year").between(lo, hi))
     typed = (
-        patent_companies.select("patent_id", "company_id")
-        .join(types, "company_id")
+        salted_join(patent_companies.select("patent_id", "company_id"), types, "company_id", ["patent_id"])
         .select("patent_id", "assignee_type")
         .distinct()
     )

@@ -75,3 +75,27 @@ def test_hot_key_settings_from_session(spark):
     finally:
         spark.conf.unset(skew.HOT_KEY_ROWS_CONF)
         spark.conf.unset(skew.HOT_KEY_BUCKETS_CONF)
+
+
+def test_hot_company_assignee_types_exact(spark):
+    # one company holds over a quarter of the links; the threshold is lowered
+    # so the salted path is taken for it alone
+    links = [(f"P{p:02d}", "BIG" if p % 3 == 0 else f"C{p % 4}", 0) for p in range(60)]
+    links += [(f"P{p:02d}", f"C{(p // 4) % 4}", 1) for p in range(0, 60, 4)]
+    types = {"BIG": 2, "C0": 3, "C1": 2, "C2": None, "C3": 4}
+    year_of = {f"P{p:02d}": 1990 + p % 5 for p in range(60)}
+    pc = spark.createDataFrame(links, "patent_id string, company_id string, assignee_sequence int")
+    comps = spark.createDataFrame([(c, f"n{c}", t, "US") for c, t in types.items()],
+                                  "company_id string, name string, assignee_type int, country string")
+    pats = spark.createDataFrame([(p, "t", y) for p, y in year_of.items()], "patent_id string, title string, year int")
+    expected = {}
+    for y, t in {(year_of[p], types[c]) for p, c, _ in links if types[c] is not None}:
+        expected[(y, t)] = len({p for p, c, _ in links if types[c] == t and year_of[p] == y})
+    spark.conf.set(skew.HOT_KEY_ROWS_CONF, "15")
+    try:
+        assert [r[0] for r in skew.hot_keys(pc, "company_id").collect()] == ["BIG"]
+        got = {(r["year"], r["assignee_type"]): r["patent_count"]
+               for r in analytics.assignee_type_trends(pats, pc, comps).collect()}
+    finally:
+        spark.conf.unset(skew.HOT_KEY_ROWS_CONF)
+    assert got == expected
