@@ -12,10 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.llm.main_text import extract_main_text
 from grantlens.llm.mixing import plan_mix
 from grantlens.llm.packing import assign_sequences, cut_documents
 from grantlens.llm.secret_scan import RULES, count_of, find_secrets, span_list
 from grantlens.llm.token_counts import count_tokens
+from grantlens.llm.toxicity import held_out, learn_toxicity, score_toxicity
+from grantlens.llm.vector_links import link_vectors
+from grantlens.llm.vector_search import top_products
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -55,3 +59,33 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [count_of(F.col("secrets"), r.kind).alias(f"n_{r.kind}") for r in RULES]
     spans = span_list(F.col("secrets"))
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+TOXIC_FROM = 0.7
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, by a model that has not seen the
+    labels of the held-out third."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = learn_toxicity(docs, table(spark, sf_dir, "labels"))
+    ids = docs.withColumn("held_out", held_out(F.col("doc_id")))
+    scored = score_toxicity(ids, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 vectors with the highest inner product for every hundredth one."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of vectors with one label whose cosine is 0.93 or more."""
+    return link_vectors(table(spark, sf_dir, "embeddings"))
