@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,17 @@ def components(links: DataFrame) -> DataFrame:
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:
     row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     return row[0], row[1]
+
+
+def lowest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` positions the lowest one that it is linked with,
+    directly or not."""
+    low = np.arange(count)
+    while True:
+        lower = low.copy()
+        np.minimum.at(lower, a, low[b])
+        np.minimum.at(lower, b, low[a])
+        lower = lower[lower]
+        if (lower == low).all():
+            return low
+        low = lower

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from grantlens.llm.main_text import extract_main_text
 from grantlens.llm.mixing import plan_mix
+from grantlens.llm.near_duplicates import group_documents
 from grantlens.llm.packing import assign_sequences, cut_documents
 from grantlens.llm.secret_scan import RULES, count_of, find_secrets, span_list
 from grantlens.llm.token_counts import count_tokens
@@ -89,3 +90,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of vectors with one label whose cosine is 0.93 or more."""
     return link_vectors(table(spark, sf_dir, "embeddings"))
+
+
+def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 75% of their word shingles."""
+    return group_documents(table(spark, sf_dir, "documents"))

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.components import components
+from grantlens.llm.blocks import in_blocks
+from grantlens.llm.components import components, lowest_linked
 from grantlens.llm.streams import binary_matrix, groups
 from grantlens.sources.tables import staged
 
@@ -53,20 +54,6 @@ def linked_pairs(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndar
     return a[keep], b[keep]
 
 
-def lowest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` positions the lowest one that it is linked with,
-    directly or not."""
-    low = np.arange(count)
-    while True:
-        lower = low.copy()
-        np.minimum.at(lower, a, low[b])
-        np.minimum.at(lower, b, low[a])
-        lower = lower[lower]
-        if (lower == low).all():
-            return low
-        low = lower
-
-
 def link_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
@@ -148,18 +135,5 @@ def _compare(classes: DataFrame, threshold: float, seed: int) -> DataFrame:
 
     vectors = classes.select("id", "copies", "class_of.label", "class_of.vector")
     rows = vectors.mapInArrow(bucketed, BUCKETS)
-    return _in_blocks(rows).mapInArrow(compared, "id long, links long, other long")
-
-
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Rows with ``block`` and ``key``, brought together by key. A bucket with
-    up to :data:`BLOCK_ROWS` rows is one block. Of a larger one, each pair of
-    blocks gets a key of its own, and each block one for itself."""
-    sizes = rows.groupBy("table", "bucket").count().where(F.col("count") > BLOCK_ROWS)
-    large = sizes.select("table", "bucket", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    split = rows.join(large, ["table", "bucket"], "left")
-    split = split.withColumn("block", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).cast("int"))
-    met = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
-    split = split.withColumn("with", met)
-    key = F.xxhash64("table", "bucket", F.least("block", "with"), F.greatest("block", "with"))
-    return split.withColumn("key", key).drop("blocks", "with").repartition("key").sortWithinPartitions("key")
+    sizes = rows.groupBy("table", "bucket").count()
+    return in_blocks(rows, sizes, ["table", "bucket"], BLOCK_ROWS).mapInArrow(compared, "id long, links long, other long")
