@@ -16,6 +16,7 @@ from grantlens.llm.main_text import extract_main_text
 from grantlens.llm.mixing import plan_mix
 from grantlens.llm.near_duplicates import group_documents
 from grantlens.llm.packing import assign_sequences, cut_documents
+from grantlens.llm.repeats import remove_repeats
 from grantlens.llm.secret_scan import RULES, count_of, find_secrets, span_list
 from grantlens.llm.token_counts import count_tokens
 from grantlens.llm.toxicity import held_out, learn_toxicity, score_toxicity
@@ -95,3 +96,16 @@ def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 75% of their word shingles."""
     return group_documents(table(spark, sf_dir, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more
+    that earlier documents have."""
+    left = remove_repeats(table(spark, sf_dir, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
