@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.llm.blocks import in_blocks
@@ -180,6 +180,18 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text`` and others) that stay: of
+    each group the document with the smallest id, once if the id is repeated.
+    Rows without an id all stay."""
+    dropped = group_documents(docs).where("not kept").select("doc_id").distinct()
+    left = docs.join(dropped, "doc_id", "left_anti")
+    apart = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    place = F.row_number().over(Window.partitionBy("doc_id", "_apart").orderBy("text"))
+    once = left.withColumn("_apart", apart).withColumn("_place", place)
+    return once.where("_place = 1").select(*docs.columns)
+
+
 def _open(entries: DataFrame, joined: DataFrame) -> DataFrame:
     """The entries of buckets that hold several groups, with ``component``."""
     known = entries.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
