@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 #: At most so many toxic and unlabelled texts are learned from.
-TOXIC_SAMPLE, UNLABELLED_SAMPLE = 2000, 5000
+TOXIC_SAMPLE, UNLABELLED_SAMPLE = 2000, 6000
 #: A feature counts if this many toxic texts and this share of them have it,
 #: and if it is at least so many times as common there as elsewhere.
 LEAST_TEXTS, LEAST_SHARE, LEAST_LIFT = 3, 0.01, 2.0
@@ -64,7 +64,7 @@ class ToxicityModel:
             yield 1 / (1 + math.exp(-min(max(odds, -30.0), 30.0)))
 
 
-def fit_toxicity(toxic: Sequence[str], unlabelled: Sequence[str], prior: float, decay: float = 1e-4) -> ToxicityModel:
+def fit_toxicity(toxic: Sequence[str], unlabelled: Sequence[str], prior: float, decay: float = 3e-4) -> ToxicityModel:
     """Train from ``toxic`` and ``unlabelled`` texts; ``prior`` is the toxic
     share of the latter. Without toxic texts every text scores ``prior``."""
     prior = min(max(prior, 1e-3), 1 - 1e-3)
