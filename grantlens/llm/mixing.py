@@ -18,6 +18,8 @@ from grantlens.sources.tables import staged
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = "[\\x20\\x09-\\x0D]+"
 KEY_BUCKETS = 4096
+#: Tables with a row for each source are broadcast up to so many rows.
+BROADCAST_SOURCES = 100_000
 
 
 def word_list(text: Column) -> Column:
@@ -94,7 +96,8 @@ def plan_mix(
         ),
         "targets",
     )
-    cuts = _last_taken(sizes, targets).withColumnRenamed("_source", "_cut_source")
+    few = targets.count() <= BROADCAST_SOURCES
+    cuts = _last_taken(sizes, targets, few).withColumnRenamed("_source", "_cut_source")
     by_source = targets.join(cuts, F.col("source").eqNullSafe(F.col("_cut_source")), "left").select(
         F.col("source").alias("_of"), "source_size", "target", "_whole", "_cut", "_part"
     )
@@ -104,18 +107,18 @@ def plan_mix(
         .otherwise(0)
     )
     return (
-        own.join(by_source, F.col("_source").eqNullSafe(F.col("_of")))
+        own.join(F.broadcast(by_source) if few else by_source, F.col("_source").eqNullSafe(F.col("_of")))
         .withColumn("taken", F.col("_whole") * F.col("size") + extra)
         .drop("_source", "_key", "_of", "_whole", "_cut", "_part")
     )
 
 
-def _last_taken(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+def _last_taken(sizes: DataFrame, targets: DataFrame, few: bool) -> DataFrame:
     """For each source the key up to which documents are taken once more,
     ``_cut``, and the part of that last document, ``_part``.
 
     Sizes are summed by ranges of keys first, so only the documents of one
-    range of each source are put in order.
+    range of each source are put in order. ``few``: the sources may be broadcast.
     """
     width = 2**64 // KEY_BUCKETS
     ranged = sizes.withColumn("_range", F.floor(F.col("_key") / F.lit(float(width))))
@@ -131,7 +134,7 @@ def _last_taken(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     first = crossing(by_range.join(rest, F.col("_source").eqNullSafe(F.col("_of"))), "_range").select(
         F.col("_source").alias("_of"), F.col("_range").alias("_at"), (F.col("_rest") - F.col("_before")).alias("_rest")
     )
-    inside = ranged.join(first, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_at")))
+    inside = ranged.join(F.broadcast(first) if few else first, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_at")))
     by_key = inside.groupBy("_source", "_key", "_rest").agg(F.sum("size").alias("_sum"))
     return crossing(by_key, "_key").select(
         "_source", F.col("_key").alias("_cut"), ((F.col("_rest") - F.col("_before")) / F.col("_sum")).alias("_part")
