@@ -71,11 +71,14 @@ def fit_toxicity(toxic: Sequence[str], unlabelled: Sequence[str], prior: float,
     bias = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return ToxicityModel({}, bias)
-    texts = [text_features(t) for t in (*toxic, *unlabelled)]
-    in_toxic = Counter(f for text in texts[: len(toxic)] for f in text)
-    anywhere = Counter(f for text in texts[len(toxic) :] for f in text if f in in_toxic)
+    counts = Counter(f for text in toxic for f in text_features(text))
     least = max(LEAST_TEXTS, LEAST_SHARE * len(toxic))
-    lift = {f: (n / len(toxic)) / ((anywhere[f] + 1) / (len(unlabelled) + 1)) for f, n in in_toxic.items() if n >= least}
+    in_toxic = {f: n for f, n in counts.items() if n >= least}
+    del counts
+    # Only features that may count are kept of each text.
+    texts = [text_features(t) & in_toxic.keys() for t in (*toxic, *unlabelled)]
+    anywhere = Counter(f for text in texts[len(toxic) :] for f in text)
+    lift = {f: (n / len(toxic)) / ((anywhere[f] + 1) / (len(unlabelled) + 1)) for f, n in in_toxic.items()}
     vocabulary = {f: i for i, f in enumerate(sorted(f for f, x in lift.items() if x >= LEAST_LIFT))}
     if not vocabulary:
         return ToxicityModel({}, bias)
