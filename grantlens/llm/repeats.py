@@ -24,8 +24,9 @@ from grantlens.sources.tables import staged
 BATCH_ENTRIES = 100_000
 SEGMENTS_AT_ONCE = 20_000
 TEXTS_AT_ONCE = 200
-#: In the place of an entry: a number that tells rows with the same id apart.
-TAG = np.uint64(2**20 - 1)
+#: A place is the number of a stretch in its text; above these bits it has a
+#: number made from the text, which tells rows with the same id apart.
+PLACE_BITS = 40
 ALL = -1
 
 
@@ -34,50 +35,46 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
 
 
 def _tag(text: np.ndarray) -> int:
-    """A number made from the whole text."""
+    """A number of 20 bits made from the whole text."""
     weights = np.arange(1, len(text) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return int((weights * (text.astype(np.uint64) + np.uint64(1))).sum(dtype=np.uint64) >> np.uint64(44))
 
 
 def _entries(texts: DataFrame) -> DataFrame:
-    """``key``, ``check`` (with the tag), ``doc`` and ``place`` of every stretch."""
+    """``key``, ``check``, ``doc`` and ``place`` of every stretch."""
     names = ["key", "check", "doc", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(first, TEXTS_AT_ONCE)
-                keys, checks, counts = [], [], []
+                keys, checks, places = [], [], []
                 for text in map(_bytes, batch.column(1)):
                     found = stretches(text)
                     keys.append(found.key)
-                    checks.append(found.check << np.uint64(20) | np.uint64(_tag(text)))
-                    counts.append(len(found.key))
-                docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), counts)
-                places = np.arange(sum(counts)) - np.repeat(np.cumsum(counts) - counts, counts)
-                columns = [np.concatenate(keys).view(np.int64), np.concatenate(checks).view(np.int64), docs, places]
+                    checks.append(found.check)
+                    places.append((_tag(text) << PLACE_BITS) + np.arange(len(found.key)))
+                docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), list(map(len, keys)))
+                columns = [np.concatenate(keys).view(np.int64), np.concatenate(checks).view(np.int64), docs, np.concatenate(places)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     return texts.mapInArrow(run, "key long, check long, doc long, place long")
 
 
 def _found(entries: DataFrame) -> DataFrame:
-    """``doc``, ``tag``, ``place`` and ``mask``: :data:`ALL` for a stretch that
-    an earlier document has in full, 0 for one to compare by windows."""
+    """``doc``, ``place`` and ``mask``: :data:`ALL` for a stretch that an
+    earlier document has in full, 0 for one to compare by windows."""
 
     def result(rows: np.ndarray, mask: int) -> pa.RecordBatch:
-        columns = [rows[:, 2].view(np.int64), (rows[:, 1] & TAG).view(np.int64), rows[:, 3].view(np.int64), np.full(len(rows), mask)]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "tag", "place", "mask"])
+        columns = [rows[:, 2].view(np.int64), rows[:, 3].view(np.int64), np.full(len(rows), mask)]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "place", "mask"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, held, count = SuffixLevels(), [], 0
 
         def add() -> pa.RecordBatch:
             rows = np.concatenate(held)
-            plain = rows.copy()
-            plain[:, 1] >>= np.uint64(20)
-            plain[:, 3] |= (rows[:, 1] & TAG) << np.uint64(40)
-            return result(rows[index.add(plain)], ALL)
+            return result(rows[index.add(rows)], ALL)
 
         for batch in batches:
             held.append(np.stack([c.to_numpy().view(np.uint64) for c in batch.columns], 1))
@@ -87,19 +84,17 @@ def _found(entries: DataFrame) -> DataFrame:
                 held, count = [], 0
         if count:
             yield add()
-        rows = index.ambiguous()
-        rows[:, 1] = rows[:, 3] >> np.uint64(40)
-        rows[:, 3] &= np.uint64(2**40 - 1)
-        yield result(rows, 0)
+        yield result(index.ambiguous(), 0)
 
     anchor = F.shiftrightunsigned("key", 64 - ANCHOR_BITS)
     dealt = entries.repartition(anchor).sortWithinPartitions("doc")
-    return dealt.mapInArrow(run, "doc long, tag long, place long, mask long")
+    return dealt.mapInArrow(run, "doc long, place long, mask long")
 
 
 def _with_places(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """The texts with ``found``: an array of tag, place and mask, or null."""
-    by_doc = found.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("tag", "place", "mask")).alias("found"))
+    """The texts with ``found``: an array of place and mask, or null. All
+    callers join in the same way, so that the texts are shuffled once."""
+    by_doc = found.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("place", "mask")).alias("found"))
     return texts.join(by_doc, "id", "left")
 
 
@@ -107,32 +102,32 @@ def _own(text: np.ndarray, found: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
     """The places and masks of the row that this text is from."""
     if not found.is_valid:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    tags, places, masks = (c.to_numpy() for c in found.values.flatten())
-    own = tags == _tag(text)
-    return places[own], masks[own]
+    places, masks = (c.to_numpy() for c in found.values.flatten())
+    own = places >> PLACE_BITS == _tag(text)
+    return places[own] & (2**PLACE_BITS - 1), masks[own]
 
 
 def _segments(texts: DataFrame) -> DataFrame:
     """The bytes of the stretches to compare by windows."""
-    names = ["anchor", "doc", "tag", "place", "segment"]
+    names = ["anchor", "doc", "place", "segment"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple[int, int, int, int, bytes]] = []
+            rows: list[tuple[int, int, int, bytes]] = []
             for doc, text, found in zip(batch["id"].to_pylist(), map(_bytes, batch["text"]), batch["found"], strict=True):
                 places, _ = _own(text, found)
                 if not len(places):
                     continue
-                own, tag, raw = stretches(text), _tag(text), text.tobytes()
+                own, tag, raw = stretches(text), _tag(text) << PLACE_BITS, text.tobytes()
                 anchors = (own.key[places] >> np.uint64(64 - ANCHOR_BITS)).tolist()
                 ends = (own.last[places] + WINDOW).tolist()
                 for anchor, place, start, end in zip(anchors, places.tolist(), own.first[places].tolist(), ends, strict=True):
-                    rows.append((anchor, doc, tag, place, raw[start:end]))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int64()] * 4 + [pa.binary()]
+                    rows.append((anchor, doc, tag + place, raw[start:end]))
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            kinds = [pa.int64()] * 3 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return texts.mapInArrow(run, "anchor long, doc long, tag long, place long, segment binary")
+    return texts.select("id", "text", "found").mapInArrow(run, "anchor long, doc long, place long, segment binary")
 
 
 def _windows(segments: DataFrame) -> DataFrame:
@@ -156,8 +151,8 @@ def _windows(segments: DataFrame) -> DataFrame:
         np.bitwise_or.at(masks, row[order][earlier], np.int64(1) << within[order][earlier])
         some = pa.array(masks != 0)
         return pa.RecordBatch.from_arrays(
-            [*(table[c].combine_chunks().filter(some) for c in ("doc", "tag", "place")), pa.array(masks).filter(some)],
-            ["doc", "tag", "place", "mask"],
+            [*(table[c].combine_chunks().filter(some) for c in ("doc", "place")), pa.array(masks).filter(some)],
+            ["doc", "place", "mask"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +173,7 @@ def _windows(segments: DataFrame) -> DataFrame:
             yield compare(pa.Table.from_batches(held))
 
     together = segments.repartition("anchor").sortWithinPartitions("anchor")
-    return together.mapInArrow(run, "doc long, tag long, place long, mask long")
+    return together.mapInArrow(run, "doc long, place long, mask long")
 
 
 def _kept(texts: DataFrame) -> DataFrame:
@@ -227,7 +222,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     found = staged(_found(_entries(texts.where("id is not null"))), "repeats")
-    unclear = _with_places(texts, found.where("mask = 0")).where("found is not null")
-    windows = staged(_windows(_segments(unclear)), "repeats")
+    windows = _windows(_segments(_with_places(texts, found.where("mask = 0"))))
     kept = _kept(_with_places(texts, found.where(F.col("mask") == ALL).union(windows)))
     return kept.withColumnRenamed("id", id_col)

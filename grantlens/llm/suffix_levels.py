@@ -16,7 +16,7 @@ import numpy as np
 WINDOW, ANCHOR = 50, 16
 LONGEST_STRETCH = 48
 #: An entry's key has the anchor in its upper bits and the hash of its bytes below.
-ANCHOR_BITS = 28
+ANCHOR_BITS, KEY_CONTENT_BITS, CHECK_BITS = 44, 20, 32
 BYTE_HASHES = np.random.default_rng(11).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 FACTOR, SPREAD, HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
 
@@ -71,8 +71,9 @@ def stretches(text: np.ndarray) -> Stretches:
     last = np.append(first[1:], len(lowest)) - 1
     # Both windows together cover all bytes, as a stretch is shorter than one.
     content = _paired(_paired(windows[first], windows[last]), (last - first).astype(np.uint64))
-    key = (lowest[first] >> np.uint64(64 - ANCHOR_BITS) << np.uint64(64 - ANCHOR_BITS)) | (content >> np.uint64(ANCHOR_BITS))
-    return Stretches(first, last, key, content & np.uint64(2**ANCHOR_BITS - 1))
+    rest = np.uint64(KEY_CONTENT_BITS)
+    key = (lowest[first] * SPREAD) >> rest << rest | content >> np.uint64(64 - KEY_CONTENT_BITS)
+    return Stretches(first, last, key, content & np.uint64(2**CHECK_BITS - 1))
 
 
 @dataclass
