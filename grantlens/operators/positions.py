@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlens.sources.tables import staged
+
 
 def _positions(tagged: DataFrame, group_order: Sequence[str], name: str) -> DataFrame:
     sizes = tagged.groupBy(*group_order, "_part").agg(
@@ -30,10 +32,14 @@ def _positions(tagged: DataFrame, group_order: Sequence[str], name: str) -> Data
 
 def with_sorted_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of every row in ``order`` (range-partitioned
-    sort; tied rows get consecutive positions in arbitrary order)."""
+    sort; tied rows get consecutive positions in arbitrary order).
+
+    The sorted rows are written once to the shared work folder with their
+    partition: a second sort could draw other partition borders or merge other
+    partitions, and counts from one would not fit the rows of the other."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
-    return _positions(tagged, [], name)
+    return _positions(staged(tagged, "positions"), [], name)
 
 
 def with_scan_position(df: DataFrame, file_col: str, offset_col: str, name: str = "position") -> DataFrame:

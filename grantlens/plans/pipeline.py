@@ -23,6 +23,7 @@ from grantlens.sources.extracts import conform
 from grantlens.sources.schemas import RAW_SCHEMAS, RESULT_SCHEMAS
 from grantlens.sources.tables import (
     append_to_table,
+    qualified_name,
     read_catalog_table,
     register_table,
     row_counts,
@@ -188,8 +189,9 @@ def cpc_analysis(spark: SparkSession, clean_root: str, out_root: str, database:
 
 
 def materialize_results(spark: SparkSession, raw_root: str, out_root: str, database: str | None = None) -> DataFrame:
-    """Store all twelve results computed from the raw extracts."""
-    model = PatentModel(spark, raw_root)
+    """Clean the raw extracts once, then store all twelve results."""
+    clean_extracts(spark, raw_root, out_root).collect()
+    model = StoredModel(spark, os.path.join(out_root, "clean"))
     primary = write_parquet(model.primary, os.path.join(out_root, "stage", "primary_classification"))
     results = {**analysis_results(model), **cpc_results(model, primary)}
     stored = {name: store_result(df, name, out_root, database) for name, df in results.items()}
@@ -206,8 +208,7 @@ def full_run(spark: SparkSession, raw_root: str, out_root: str, database: str |
     analyze_and_report(spark, clean_root, out_root, database).collect()
     cpc_analysis(spark, clean_root, out_root, database).collect()
     clean = [(r["table_name"], spark.read.parquet(os.path.join(clean_root, r["table_name"]))) for r in clean_counts]
-    prefix = f"{database}." if database else ""
-    results = [(name, spark.table(prefix + name)) for name in RESULT_EXPORTS]
+    results = [(name, spark.table(qualified_name(spark, name, database))) for name in RESULT_EXPORTS]
     return row_counts(clean + results)
 
 

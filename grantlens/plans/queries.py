@@ -313,9 +313,14 @@ GROUP BY i.country, CAST(floor(p.year / 10) * 10 AS INT)
 
 
 def adhoc_sql(spark: SparkSession, raw_root: str, sql: str = ADHOC_EXAMPLE_SQL) -> DataFrame:
-    """Run ``sql`` over the clean tables registered as views by their names."""
+    """Run ``sql`` over the clean tables and the twelve ``result_...`` tables,
+    registered as views by their names. Results are set up only if ``sql``
+    names one."""
     m = _m(spark, raw_root)
-    return run_sql(spark, sql, {name: m.table(name) for name in CLEAN_TABLES})
+    tables = {name: m.table(name) for name in CLEAN_TABLES}
+    if any(name in sql for name in pipeline.RESULT_EXPORTS):
+        tables |= pipeline.analysis_results(m) | pipeline.cpc_results(m, m.primary)
+    return run_sql(spark, sql, tables)
 
 
 def csv_round_trip(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -45,6 +45,8 @@ def read_options(sep: str, multiline: bool) -> dict[str, str]:
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
         "mode": "FAILFAST",
+        # A file whose header differs from the schema is an error, not misread.
+        "enforceSchema": "false",
         "inferSchema": "false",
     }
 
@@ -101,8 +103,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, tokens=NULL_TOK
     return read_delimited(spark, path, schema, ",", True, None, tokens)
 
 
-def read_tsv_extract(spark: SparkSession, path: str, schema: StructType, position: str = "line_no") -> DataFrame:
+def read_tsv_extract(
+    spark: SparkSession, path: str, schema: StructType, position: str = "line_no", multiline: bool = True
+) -> DataFrame:
     """Read a raw headered tab-separated extract, with ``position`` as the
-    1-based record position."""
-    return read_delimited(spark, path, schema, "\t", True, position)
+    1-based record position. Without line breaks inside values, pass
+    ``multiline=False``, so that large files are read in parts."""
+    return read_delimited(spark, path, schema, "\t", multiline, position)
 

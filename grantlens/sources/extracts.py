@@ -54,8 +54,10 @@ def conform(df: DataFrame, schema: StructType, columns: Iterable[str] | None = N
         elif present[name] == dtype:
             col = F.col(name)
         elif isinstance(present[name], StringType) and isinstance(dtype, IntegralType):
-            # integers may arrive written as floats ("2.0")
-            col = F.coalesce(F.col(name).try_cast(dtype), F.col(name).try_cast("double").try_cast(dtype))
+            # integers may arrive written as floats ("2.0"); "2.7" is not one
+            number = F.col(name).try_cast("double")
+            whole = F.when(number == F.rint(number), number.try_cast(dtype))
+            col = F.when(F.col(name).contains("."), whole).otherwise(F.coalesce(F.col(name).try_cast(dtype), whole))
         else:
             col = F.col(name).try_cast(dtype)
         cols.append(col.alias(name))

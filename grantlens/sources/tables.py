@@ -64,13 +64,19 @@ def row_counts(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def qualified_name(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """``name`` in ``database``, or in the current one. With its database, a
+    name never means a temporary view that is called the same."""
+    return f"{database or spark.catalog.currentDatabase()}.{name}"
+
+
 def save_catalog_table(
     df: DataFrame, name: str, path: str, mode: str = "overwrite", database: str | None = None
 ) -> DataFrame:
     """Store ``df`` as catalog table ``name`` with its data under ``path``.
     ``overwrite`` replaces an existing table; ``append`` adds rows."""
     spark = df.sparkSession
-    qualified = f"{database}.{name}" if database else name
+    qualified = qualified_name(spark, name, database)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     df.write.mode(mode).format("parquet").option("path", path).saveAsTable(qualified)
@@ -80,7 +86,7 @@ def save_catalog_table(
 def register_table(spark: SparkSession, name: str, path: str, database: str | None = None) -> DataFrame:
     """Make the Parquet folder ``path`` the catalog table ``name``, replacing
     an existing table of that name; no data is copied."""
-    qualified = f"{database}.{name}" if database else name
+    qualified = qualified_name(spark, name, database)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
@@ -92,7 +98,7 @@ def append_to_table(df: DataFrame, name: str, path: str, database: str | None =
     """Append ``df``'s rows to catalog table ``name``, creating it (with data
     under ``path``) when it does not exist yet."""
     spark = df.sparkSession
-    qualified = f"{database}.{name}" if database else name
+    qualified = qualified_name(spark, name, database)
     if spark.catalog.tableExists(qualified):
         df.write.insertInto(qualified)
         spark.catalog.refreshTable(qualified)
@@ -105,7 +111,7 @@ def read_catalog_table(
 ) -> DataFrame:
     """Catalog table ``name``, or an empty table of ``schema`` (a StructType
     or DDL string) when it does not exist."""
-    qualified = f"{database}.{name}" if database else name
+    qualified = qualified_name(spark, name, database)
     if spark.catalog.tableExists(qualified):
         return spark.table(qualified)
     log.info("table %s does not exist; reading it as empty", qualified)

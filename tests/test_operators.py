@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantlens.operators import (
@@ -46,6 +47,22 @@ def test_sorted_position_is_a_permutation_in_order(spark):
     assert sorted((r["pos"], r["v"]) for r in rows) == list(enumerate(sorted(values), 1))
 
 
+@pytest.mark.parametrize("merge", ["true", "false"])
+def test_sorted_position_of_wide_rows_over_many_partitions(spark, merge):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, merge)
+    try:
+        wide = spark.range(0, 60_000, 1, 16).select(
+            F.xxhash64("id").alias("v"), *[F.repeat(F.sha2(F.concat("id", F.lit(i)), 256), 3).alias(f"w{i}") for i in range(4)]
+        )
+        got = with_sorted_position(wide, [F.col("v")], "pos").select("pos", "v").toPandas().sort_values("pos")
+    finally:
+        spark.conf.set(key, before)
+    assert got["pos"].tolist() == list(range(1, 60_001))
+    assert got["v"].is_monotonic_increasing
+
+
 def test_top_n_with_others_brute_force(spark):
     counts = [("a", 9), ("b", 7), ("c", 7), ("d", 3), ("e", 1), ("f", 0)]
     df = spark.createDataFrame(counts, "name string, n long")

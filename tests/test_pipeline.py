@@ -71,3 +71,12 @@ def test_materialize_results_counts(spark, scratch, sf001):
     assert got["result_country_tech_specialisation"] == queries.country_specialisation(spark, sf001).count()
     stored = pipeline.read_result(spark, "result_technology_share", "grantlens_test_results")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, queries.technology_share(spark, sf001).collect()))
+
+
+def test_views_of_ad_hoc_sql_do_not_hide_tables(spark, scratch, sf001):
+    pipeline.clean_extracts(spark, sf001, scratch).collect()
+    clean_root = os.path.join(scratch, "clean")
+    first = counts(pipeline.load_clean_tables(spark, clean_root, scratch))
+    top = queries.adhoc_sql(spark, sf001, "SELECT count(*) AS n FROM result_q1_top_inventors").first()["n"]
+    assert top == queries.top_inventors(spark, sf001).count()
+    assert counts(pipeline.load_clean_tables(spark, clean_root, scratch)) == first
