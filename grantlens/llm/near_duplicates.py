@@ -146,6 +146,8 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entries = classes.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     entries = staged(entries.join(shared, "bucket"), "buckets")
+    # Every round reads texts, but only of documents that share a bucket.
+    texts = staged(texts.join(entries.select("id").distinct(), "id", "left_semi"), "texts")
 
     links = same_id = with_words.join(classes.withColumnRenamed("id", "first"), equal).select(
         F.col("id").alias("a"), F.col("first").alias("b")
