@@ -9,8 +9,9 @@
    one that most of them name, by their full shingle sets. Groups join, and
    buckets within one group are done. In the rounds a group of any size costs
    one check for each document.
-4. When a round finds nothing new, the buckets that still hold several groups
-   are compared in full, block by block.
+4. When a round finds few links, the buckets that still hold several groups
+   are compared in full, block by block: first by signature, then the
+   documents with a likely partner by their full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.llm.blocks import in_blocks
 from grantlens.llm.components import components, lowest_linked
 from grantlens.llm.shingles import shingle_set, similar
-from grantlens.llm.streams import groups
+from grantlens.llm.streams import binary_matrix, groups
 from grantlens.llm.super_minhash import SLOTS, band_keys, signatures
 from grantlens.sources.tables import staged
 
@@ -35,21 +37,25 @@ PERCENT = 75
 #: comparisons: over 6 standard deviations below the similarity asked for.
 LEAST_AGREEMENT = 0.55
 SHINGLES_AT_ONCE = 60_000
-CHECKS_AT_ONCE, BLOCK_ROWS = 20_000, 500
+CHECKS_AT_ONCE, BLOCK_ROWS = 500, 500
+#: Rounds go on while this share of their checks finds a link.
+LEAST_YIELD = 0.1
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """``id``, ``size``, ``low`` and ``high`` (which tell sets apart) and
-    ``bands`` of every text."""
-    names = ["id", "size", "low", "high", "bands"]
+    """``id``, ``size``, ``low`` and ``high`` (which tell sets apart), ``bands``
+    and ``ranks`` (the last 8 bits of each) of every text."""
+    names = ["id", "size", "low", "high", "bands", "ranks"]
 
     def sketch(ids: list[pa.Scalar], sets: list[np.ndarray]) -> pa.RecordBatch:
-        keys = band_keys(signatures(sets), BAND_ROWS).view(np.int64)
+        found = signatures(sets)
+        keys = band_keys(found, BAND_ROWS).view(np.int64)
         bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())
         low = [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets]
         high = [int((s * (s >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
         columns = [pa.array(c, pa.int64()) for c in (ids, [len(s) for s in sets], low, high)]
-        return pa.RecordBatch.from_arrays([*columns, bands], names)
+        ranks = pa.array([r.tobytes() for r in found.astype(np.uint8)], pa.binary())
+        return pa.RecordBatch.from_arrays([*columns, bands, ranks], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +70,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
             if ids:
                 yield sketch(ids, sets)
 
-    return docs.mapInArrow(run, "id long, size long, low long, high long, bands array<long>")
+    return docs.mapInArrow(run, "id long, size long, low long, high long, bands array<long>, ranks binary")
 
 
 def _checked(tests: DataFrame, texts: DataFrame) -> DataFrame:
@@ -98,29 +104,53 @@ def _checked(tests: DataFrame, texts: DataFrame) -> DataFrame:
     return together.mapInArrow(run, "a long, b long")
 
 
-def _compared(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between the groups of each bucket of ``entries``
-    (``bucket``, ``id``, ``component``), from all pairs of them."""
-    rows = entries.join(texts, "id")
+def _likely(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of one bucket and, for each, the later rows to check it against:
+    of other groups, with enough equal ranks, and not met in an earlier band."""
+    group, block = (rows[c].to_numpy() for c in ("component", "block"))
+    ranks, bands = binary_matrix(rows["ranks"], np.uint8), pc.list_flatten(rows["bands"]).to_numpy().reshape(rows.num_rows, -1)
+    band = int(np.argmax(bands[0] == rows["bucket"][0].as_py()))
+    across = block.min() != block.max()
+    for i in range(rows.num_rows - 1):
+        later = group[i + 1 :] != group[i]
+        if across:
+            later &= block[i + 1 :] != block[i]
+        others = np.flatnonzero(later) + i + 1
+        others = others[(ranks[others] == ranks[i]).sum(1) >= LEAST_AGREEMENT * SLOTS]
+        others = others[~(bands[others, :band] == bands[i, :band]).any(1)]
+        if len(others):
+            yield i, others
+
+
+def _candidates(entries: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``entries`` (``bucket``, ``id``, ``component``) that have a row to be
+    checked against in their bucket."""
+    rows = entries.join(classes.select("id", "ranks", "bands"), "id")
     blocks = in_blocks(rows, entries.groupBy("bucket").count(), ["bucket"], BLOCK_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "key", 2):
-            ids, group, block = (table[c].to_numpy() for c in ("id", "component", "block"))
+            some = np.zeros(table.num_rows, bool)
+            for i, others in _likely(table):
+                some[i] = some[others] = True
+            yield from table.select(["bucket", "id", "component"]).filter(pa.array(some)).to_batches()
+
+    return blocks.mapInArrow(run, "bucket long, id long, component long").distinct()
+
+
+def _compared(entries: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between the groups of each bucket of ``entries``,
+    from all likely pairs of them."""
+    rows = entries.join(classes.select("id", "ranks", "bands"), "id").join(texts, "id")
+    blocks = in_blocks(rows, entries.groupBy("bucket").count(), ["bucket"], BLOCK_ROWS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, "key", 2):
+            ids = table["id"].to_numpy()
             sets = [shingle_set(t.as_py()) for t in table["text"]]
-            found = signatures(sets)
-            across = block.min() != block.max()
-            a, b = [], []
-            for i in range(len(ids)):
-                agree = (found[i + 1 :] == found[i]).sum(1) >= LEAST_AGREEMENT * SLOTS
-                agree &= group[i + 1 :] != group[i]
-                if across:
-                    agree &= block[i + 1 :] != block[i]
-                for j in (np.flatnonzero(agree) + i + 1).tolist():
-                    if similar(sets[i], sets[j], PERCENT):
-                        a.append(i)
-                        b.append(j)
-            low = lowest_linked(len(ids), np.array(a, int), np.array(b, int))
+            pairs = [(i, j) for i, others in _likely(table) for j in others.tolist() if similar(sets[i], sets[j], PERCENT)]
+            a, b = np.array(pairs, int).reshape(-1, 2).T
+            low = lowest_linked(len(ids), a, b)
             some = low != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[low[some]])], ["a", "b"])
 
@@ -142,37 +172,40 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = staged(_sketches(texts), "sketches")
     equal = ["size", "low", "high"]
     with_words = sketches.where("size > 0 and id is not null")
-    classes = staged(with_words.groupBy(*equal).agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands")), "classes")
+    first = F.min_by(F.struct("bands", "ranks"), "id").alias("first")
+    classes = with_words.groupBy(*equal).agg(F.min("id").alias("id"), first)
+    classes = staged(classes.select(*equal, "id", "first.*"), "classes")
     entries = classes.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     entries = staged(entries.join(shared, "bucket"), "buckets")
     # Every round reads texts, but only of documents that share a bucket.
     texts = staged(texts.join(entries.select("id").distinct(), "id", "left_semi"), "texts")
 
-    links = same_id = with_words.join(classes.withColumnRenamed("id", "first"), equal).select(
+    links = same_id = with_words.join(classes.select(*equal, F.col("id").alias("first")), equal).select(
         F.col("id").alias("a"), F.col("first").alias("b")
     )
     repeated = with_words.groupBy("id").count().where("count > 1")
     links = staged(same_id.join(repeated, F.col("a") == F.col("id"), "left_semi").where("a <> b"), "links")
     # Ids that occur once reach their class below, without a link of their own.
-    joined, turn = components(links), 0
-    while True:
-        open_entries = _open(entries, joined)
+    joined, turn, pays = components(links), 0, True
+    entries = staged(_open(entries, joined), "buckets")
+    while pays:
         order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-        centers = open_entries.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("first"))
+        centers = entries.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("first"))
         centers = centers.select("bucket", F.col("first.id").alias("center"), F.col("first.component").alias("of"))
-        named = open_entries.join(centers, "bucket").where("component <> of").groupBy("id", "center").count()
+        named = entries.join(centers, "bucket").where("component <> of").groupBy("id", "center").count()
         tests = named.groupBy("id").agg(F.max_by("center", F.struct("count", -F.col("center"))).alias("center"))
-        found = staged(_checked(staged(tests, "tests"), texts), "links")
-        if found.isEmpty():
-            break
+        tests = staged(tests, "tests")
+        found = staged(_checked(tests, texts), "links")
+        pays = found.count() > LEAST_YIELD * tests.count()
         links, turn = links.union(found), turn + 1
         joined = components(links)
-    found = staged(_compared(staged(open_entries, "buckets"), texts), "links")
+        entries = staged(_open(entries, joined), "buckets")
+    found = staged(_compared(staged(_candidates(entries, classes), "candidates"), classes, texts), "links")
     if not found.isEmpty():
         joined = components(links.union(found))
     groups_of = classes.join(joined, "id", "left").select(*equal, F.coalesce("component", "id").alias("component_id"))
-    result = sketches.drop("bands").join(groups_of, equal, "left")
+    result = sketches.drop("bands", "ranks").join(groups_of, equal, "left")
     component = F.coalesce("component_id", "id")
     return result.select(
         F.col("id").alias(id_col),
@@ -196,6 +229,6 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
 
 def _open(entries: DataFrame, joined: DataFrame) -> DataFrame:
     """The entries of buckets that hold several groups, with ``component``."""
-    known = entries.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    known = entries.select("bucket", "id").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return known.join(several.select("bucket"), "bucket")
