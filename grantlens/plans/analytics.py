@@ -146,9 +146,9 @@ def patent_details(
     order. Those three bounded prefixes are taken first; the joins then run
     on at most ``n`` rows per side instead of the whole tables.
     """
-    # used three times below, so computed once
-    head = staged(top_k(patents.select("patent_id", "title", "year"), [F.asc("patent_id")], n), "patent_head")
-    head_ids = F.broadcast(head.select("patent_id"))
+    # used three times below, so computed once; titles are read for these only
+    head_ids = F.broadcast(staged(top_k(patents.select("patent_id"), [F.asc("patent_id")], n), "patent_head"))
+    head = patents.select("patent_id", "title", "year").join(head_ids, "patent_id", "left_semi")
     # each prefix is read twice below (entity lookup and left join)
     lead_inv = staged(top_k(
         patent_inventors.filter(F.col("inventor_sequence") == 0)
