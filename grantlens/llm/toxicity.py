@@ -73,26 +73,28 @@ def fit_toxicity(toxic: Sequence[str], unlabelled: Sequence[str], prior: float,
         return ToxicityModel({}, bias)
     counts = Counter(f for text in toxic for f in text_features(text))
     least = max(LEAST_TEXTS, LEAST_SHARE * len(toxic))
-    in_toxic = {f: n for f, n in counts.items() if n >= least}
+    numbers = {f: i for i, f in enumerate(sorted(f for f, n in counts.items() if n >= least))}
+    in_toxic = np.array([counts[f] for f in numbers])
     del counts
-    # Only features that may count are kept of each text.
-    texts = [text_features(t) & in_toxic.keys() for t in (*toxic, *unlabelled)]
-    anywhere = Counter(f for text in texts[len(toxic) :] for f in text)
-    lift = {f: (n / len(toxic)) / ((anywhere[f] + 1) / (len(unlabelled) + 1)) for f, n in in_toxic.items()}
-    vocabulary = {f: i for i, f in enumerate(sorted(f for f, x in lift.items() if x >= LEAST_LIFT))}
+    # Of each text only the numbers of features that may count are kept.
+    texts = [np.sort(np.array([numbers[f] for f in text_features(t) & numbers.keys()], np.int32)) for t in (*toxic, *unlabelled)]
+    anywhere = np.bincount(np.concatenate(texts[len(toxic) :]), minlength=len(numbers))
+    lift = (in_toxic / len(toxic)) / ((anywhere + 1) / (len(unlabelled) + 1))
+    vocabulary = [f for f, x in zip(numbers, lift, strict=True) if x >= LEAST_LIFT]
     if not vocabulary:
         return ToxicityModel({}, bias)
-    held = [[vocabulary[f] for f in text & vocabulary.keys()] for text in texts]
-    columns = np.array([c for text in held for c in text])
-    rows = np.repeat(np.arange(len(held)), [len(text) for text in held])
-    is_toxic = np.arange(len(held)) < len(toxic)
+    place = np.where(lift >= LEAST_LIFT, np.cumsum(lift >= LEAST_LIFT) - 1, -1)
+    columns = place[np.concatenate(texts)]
+    rows = np.repeat(np.arange(len(texts)), [len(text) for text in texts])[columns >= 0]
+    columns = columns[columns >= 0]
+    is_toxic = np.arange(len(texts)) < len(toxic)
     each = np.where(is_toxic, prior / len(toxic), 1 / len(unlabelled))
 
     state = np.zeros(len(vocabulary) + 1)
     state[-1] = bias
     mean, spread = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, STEPS + 1):
-        odds = np.bincount(rows, state[:-1][columns], minlength=len(held)) + state[-1]
+        odds = np.bincount(rows, state[:-1][columns], minlength=len(texts)) + state[-1]
         p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if_clean = -np.log(np.maximum(1 - p, 1e-12))  # the loss of calling a text toxic if it is not
         negative_risk = (each * if_clean)[~is_toxic].sum() - (each * if_clean)[is_toxic].sum()
@@ -103,7 +105,7 @@ def fit_toxicity(toxic: Sequence[str], unlabelled: Sequence[str], prior: float,
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         state -= 0.03 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return ToxicityModel({f: float(state[i]) for f, i in vocabulary.items()}, float(state[-1]))
+    return ToxicityModel({f: float(state[i]) for i, f in enumerate(vocabulary)}, float(state[-1]))
 
 
 def held_out(doc_id: Column) -> Column:
