@@ -22,21 +22,24 @@ def components(links: DataFrame) -> DataFrame:
     allowed and change nothing.
     """
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, before = staged(ordered.distinct(), "links"), None
-    while (now := _fingerprint(edges)) != before:
+    edges = staged(ordered.distinct(), "links")
+    while not _in_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
-        edges, before = staged(small.where("a <> b").distinct(), "links"), now
+        edges = staged(small.where("a <> b").distinct(), "links")
     roots = edges.select(F.col("b").alias("id")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots.select("id", "id"))
 
 
-def _fingerprint(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return row[0], row[1]
+def _in_stars(edges: DataFrame) -> bool:
+    """Whether every id is linked to one smaller id, which has none itself."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    open_ids = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0")
+    return open_ids.isEmpty()
 
 
 def lowest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -5,13 +5,12 @@
 2. Signatures are cut into bands; documents that agree in a band share a
    bucket. With 40 bands of 5 ranks, a pair at a similarity of 0.75 shares no
    bucket with a probability of 0.002%.
-3. In rounds, each document is checked against one other of its buckets, the
-   one that most of them name, by their full shingle sets. Groups join, and
-   buckets within one group are done. In the rounds a group of any size costs
-   one check for each document.
-4. When a round finds few links, the buckets that still hold several groups
-   are compared in full, block by block: first by signature, then the
-   documents with a likely partner by their full shingle sets.
+3. Each document is checked against one other of its buckets, the one that
+   most of them name, by their full shingle sets. A group of any size costs one
+   check for each document, and buckets within one group are done.
+4. The buckets that still hold several groups are compared in full, block by
+   block: first by signature, then the documents with a likely partner by their
+   full shingle sets, until the groups they belong to have joined.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.llm.blocks import in_blocks
-from grantlens.llm.components import components, lowest_linked
+from grantlens.llm.components import components
 from grantlens.llm.shingles import shingle_set, similar
 from grantlens.llm.streams import binary_matrix, groups
 from grantlens.llm.super_minhash import SLOTS, band_keys, signatures
@@ -38,8 +37,6 @@ PERCENT = 75
 LEAST_AGREEMENT = 0.55
 SHINGLES_AT_ONCE = 60_000
 CHECKS_AT_ONCE, BLOCK_ROWS = 500, 500
-#: Rounds go on while this share of their checks finds a link.
-LEAST_YIELD = 0.1
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
@@ -73,6 +70,14 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, size long, low long, high long, bands array<long>, ranks binary")
 
 
+def _first_tests(entries: DataFrame) -> DataFrame:
+    """For each ``id`` of ``entries`` the ``center`` to check it against: the
+    smallest id of most of its buckets, if not its own."""
+    centers = entries.groupBy("bucket").agg(F.min("id").alias("center"))
+    named = entries.join(centers, "bucket").where("id <> center").groupBy("id", "center").count()
+    return named.groupBy("id").agg(F.max_by("center", F.struct("count", -F.col("center"))).alias("center"))
+
+
 def _checked(tests: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of ``tests`` (``id``, ``center``) whose texts are similar
     enough, as links ``a``, ``b``. The tests of a center that many name are
@@ -104,10 +109,11 @@ def _checked(tests: DataFrame, texts: DataFrame) -> DataFrame:
     return together.mapInArrow(run, "a long, b long")
 
 
-def _likely(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+def _likely(rows: pa.Table, group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Rows of one bucket and, for each, the later rows to check it against:
-    of other groups, with enough equal ranks, and not met in an earlier band."""
-    group, block = (rows[c].to_numpy() for c in ("component", "block"))
+    of other groups (which may join meanwhile), with enough equal ranks, and
+    not met in an earlier band."""
+    block = rows["block"].to_numpy()
     ranks, bands = binary_matrix(rows["ranks"], np.uint8), pc.list_flatten(rows["bands"]).to_numpy().reshape(rows.num_rows, -1)
     band = int(np.argmax(bands[0] == rows["bucket"][0].as_py()))
     across = block.min() != block.max()
@@ -131,7 +137,7 @@ def _candidates(entries: DataFrame, classes: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "key", 2):
             some = np.zeros(table.num_rows, bool)
-            for i, others in _likely(table):
+            for i, others in _likely(table, table["component"].to_numpy()):
                 some[i] = some[others] = True
             yield from table.select(["bucket", "id", "component"]).filter(pa.array(some)).to_batches()
 
@@ -139,20 +145,23 @@ def _candidates(entries: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _compared(entries: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between the groups of each bucket of ``entries``,
-    from all likely pairs of them."""
+    """Links ``a``, ``b`` that join the groups of each bucket of ``entries``.
+    All likely pairs are checked, but for those that earlier links joined."""
     rows = entries.join(classes.select("id", "ranks", "bands"), "id").join(texts, "id")
     blocks = in_blocks(rows, entries.groupBy("bucket").count(), ["bucket"], BLOCK_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "key", 2):
-            ids = table["id"].to_numpy()
+            ids, group = table["id"].to_numpy(), table["component"].to_numpy().copy()
             sets = [shingle_set(t.as_py()) for t in table["text"]]
-            pairs = [(i, j) for i, others in _likely(table) for j in others.tolist() if similar(sets[i], sets[j], PERCENT)]
-            a, b = np.array(pairs, int).reshape(-1, 2).T
-            low = lowest_linked(len(ids), a, b)
-            some = low != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[low[some]])], ["a", "b"])
+            links = []
+            for i, others in _likely(table, group):
+                for j in others.tolist():
+                    if group[i] != group[j] and similar(sets[i], sets[j], PERCENT):
+                        group[group == group[j]] = group[i]
+                        links.append((i, j))
+            a, b = np.array(links, int).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     return blocks.mapInArrow(run, "a long, b long")
 
@@ -164,8 +173,8 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A null text has no words, like an empty one; such rows and rows without an
     id link with nothing. Rows with the same id are one document: they share
-    its component. Other columns are not read. Sketches and the links of each
-    round are written to the shared work folder.
+    its component. Other columns are not read. Sketches, texts that share a
+    bucket and links are written to the shared work folder.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
@@ -181,26 +190,15 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Every round reads texts, but only of documents that share a bucket.
     texts = staged(texts.join(entries.select("id").distinct(), "id", "left_semi"), "texts")
 
-    links = same_id = with_words.join(classes.select(*equal, F.col("id").alias("first")), equal).select(
+    same_id = with_words.join(classes.select(*equal, F.col("id").alias("first")), equal).select(
         F.col("id").alias("a"), F.col("first").alias("b")
     )
     repeated = with_words.groupBy("id").count().where("count > 1")
-    links = staged(same_id.join(repeated, F.col("a") == F.col("id"), "left_semi").where("a <> b"), "links")
+    links = same_id.join(repeated, F.col("a") == F.col("id"), "left_semi").where("a <> b")
     # Ids that occur once reach their class below, without a link of their own.
-    joined, turn, pays = components(links), 0, True
+    links = staged(links.union(_checked(staged(_first_tests(entries), "tests"), texts)), "links")
+    joined = components(links)
     entries = staged(_open(entries, joined), "buckets")
-    while pays:
-        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-        centers = entries.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("first"))
-        centers = centers.select("bucket", F.col("first.id").alias("center"), F.col("first.component").alias("of"))
-        named = entries.join(centers, "bucket").where("component <> of").groupBy("id", "center").count()
-        tests = named.groupBy("id").agg(F.max_by("center", F.struct("count", -F.col("center"))).alias("center"))
-        tests = staged(tests, "tests")
-        found = staged(_checked(tests, texts), "links")
-        pays = found.count() > LEAST_YIELD * tests.count()
-        links, turn = links.union(found), turn + 1
-        joined = components(links)
-        entries = staged(_open(entries, joined), "buckets")
     found = staged(_compared(staged(_candidates(entries, classes), "candidates"), classes, texts), "links")
     if not found.isEmpty():
         joined = components(links.union(found))
