@@ -11,9 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.plans import analytics, pipeline, reports, technology
+from grantlens.plans import analytics, insights, pipeline, reports, technology
 from grantlens.plans.adhoc import run_sql
-from grantlens.plans.model import CLEAN_TABLES, PatentModel
+from grantlens.plans.model import CLEAN_TABLES, PatentModel, StoredModel
 from grantlens.plans.quality import integrity_audit as _integrity_audit
 from grantlens.sources.delimited import read_csv, write_csv
 from grantlens.sources.schemas import CLEAN_SCHEMAS
@@ -175,6 +175,12 @@ def cpc_subclass_growth(spark: SparkSession, raw_root: str) -> DataFrame:
     return technology.subclass_growth(m.primary, m.patent_years)
 
 
+def grant_pendency(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Median and 90th percentile of the days from filing to grant."""
+    m = _m(spark, raw_root)
+    return insights.grant_pendency(m.patents, m.primary)
+
+
 # -- report datasets ----------------------------------------------------------------
 
 def dataset_summary(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -323,6 +329,29 @@ def adhoc_sql(spark: SparkSession, raw_root: str, sql: str = ADHOC_EXAMPLE_SQL)
     return run_sql(spark, sql, tables)
 
 
+def company_technology_advantage(spark: SparkSession, raw_root: str) -> DataFrame:
+    """What each company specialises in: its share of patents per technology
+    area against the area's share among all patents (above 1: specialised).
+    The world counts come from the stored technology share."""
+    m = _m(spark, raw_root)
+    primary = staged(m.primary, "primary_classification")
+    world = staged(technology.technology_share(primary), "result_technology_share")
+    tables = {"patent_companies": m.patent_companies, "companies": m.companies,
+              "primary_classification": primary, "result_technology_share": world}
+    return run_sql(spark, insights.COMPANY_ADVANTAGE_SQL, tables)
+
+
+def period_report(
+    spark: SparkSession, raw_root: str, n: int = 15, first_year: int = 2000, last_year: int = 2025
+) -> DataFrame:
+    """Clean, then report the leading names of a span of grant years from the
+    stored tables. Over tables that are stored already, use
+    :func:`grantlens.plans.insights.period_report`."""
+    out = new_work_dir(spark, "period_report")
+    pipeline.clean_extracts(spark, raw_root, out).collect()
+    return insights.period_report(StoredModel(spark, os.path.join(out, "clean")), n, first_year, last_year)
+
+
 def csv_round_trip(spark: SparkSession, raw_root: str) -> DataFrame:
     """Clean patents written as headered CSV and read back with declared
     types."""
