@@ -194,7 +194,8 @@ def _kept(texts: DataFrame) -> DataFrame:
                         np.add.at(edges, own.first[full], 1)
                         np.add.at(edges, own.last[full] + WINDOW, -1)
                         for place, mask in zip(places[masks != ALL].tolist(), masks[masks != ALL].tolist(), strict=True):
-                            starts = own.first[place] + np.flatnonzero(mask >> np.arange(WINDOW) & 1)
+                            alike = np.flatnonzero((own.key == own.key[place]) & (own.check == own.check[place]))
+                            starts = np.add.outer(own.first[alike], np.flatnonzero(mask >> np.arange(WINDOW) & 1)).ravel()
                             np.add.at(edges, starts, 1)
                             np.add.at(edges, starts + WINDOW, -1)
                     gone = edges[:-1].cumsum() > 0

@@ -66,6 +66,8 @@ def test_document_groups(spark, texts):
 
 
 def test_removed_passages(spark, texts):
+    line = "A line of this text that is long enough to be a passage of its own.\n"
+    texts = [*texts, (700, "-" * 60), (701, "-" * 1000), (702, f"Once: {line}End"), (703, f"Often: {line * 4}Other end")]
     known, want = set(), {}
     for i, text in sorted((i, (t or "").encode()) for i, t in texts if i is not None):
         own = [text[p : p + WINDOW] for p in range(len(text) - WINDOW + 1)]
