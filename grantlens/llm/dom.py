@@ -19,6 +19,11 @@ TOKEN = re.compile("[a-z]+")
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg math".split())
 HIDDEN = frozenset("script style head title noscript template iframe svg math object canvas audio video".split())
+#: What can stand in a head; anything else ends it, as its closing tag is optional.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Of the raw elements, only these can be closed by a slash in their own tag.
+FOREIGN = frozenset({"svg", "math"})
+SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"'>]*/\Z""")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr img".split()
@@ -68,6 +73,8 @@ def read_page(html: str) -> Page:
     while at < stop:
         match = TAG.search(html, at)
         text = html[at : match.start() if match else stop]
+        if page.tag[current] == "head" and text.strip():
+            current = page.parent[current]
         if text:
             page.texts.append((current, unescape(text)))
         if not match:
@@ -83,6 +90,8 @@ def read_page(html: str) -> Page:
             if element:
                 current = page.parent[element]
             continue
+        if page.tag[current] == "head" and name not in IN_HEAD:
+            current = page.parent[current]
         if name not in INLINE and name != "br" and page.tag[page.block(current)] == "p":
             close({"p"}, {"table", "div", "article", "section", "body"})
         if name in ENDS:
@@ -96,7 +105,8 @@ def read_page(html: str) -> Page:
         page.tokens.append(frozenset(TOKEN.findall(named.lower())))
         if name not in INLINE:
             page.texts.append((len(page.tag) - 1, ""))
-        if name in RAW:
+        closed = name in FOREIGN and match[3].endswith("/") and not SLASH_IN_VALUE.search(match[3])
+        if name in RAW and not closed:
             end = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
             if name not in HIDDEN:
                 page.texts.append((len(page.tag) - 1, unescape(html[at : end.start() if end else stop])))

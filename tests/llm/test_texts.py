@@ -106,6 +106,19 @@ def test_main_text_of_odd_pages(spark):
     assert texts == {1: "A & B\nOne two three, and some more words.\nSecond paragraph é.", 2: "", 3: "", 4: "just text", None: ""}
 
 
+def test_main_text_after_an_open_head_and_closed_drawings(spark):
+    start, body = "<html><head><title>T</title><meta charset=utf-8>", "<article><h1>A title</h1>{}<p>Some words of the main text, and more.</p></article>"
+    want = "A title\nSome words of the main text, and more."
+    pages = [
+        f"{start}</head><body>{body.format('')}</body></html>",
+        f"{start}<body>{body.format('')}</body></html>",
+        start + body.format(""),
+        *(f"{start}</head><body>{body.format(drawing)}" for drawing in ("<svg/>", '<svg width="9" />', "<math hidden/>", "<svg id=a/>x</svg>")),
+    ]
+    got = extract_main_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == dict.fromkeys(range(len(pages)), want)
+
+
 def test_toxicity_of_held_out_texts(spark):
     random = np.random.default_rng(3)
 
