@@ -6,75 +6,66 @@ dealt out by anchor; each task takes its entries in the order of documents and
 keeps them in a family of suffix arrays, which tells the stretches of a
 document that an earlier one has in full. Stretches that share an anchor but
 not all their bytes, at the ends of a common passage, are then compared window
-by window.
+by window, if they also share 32 bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.suffix_levels import ANCHOR_BITS, WINDOW, SuffixLevels, string_hashes, stretches
+from grantlens.llm.suffix_levels import ANCHOR_BITS, WINDOW, Stretches, SuffixLevels, stretches
 from grantlens.sources.tables import staged
 
 BATCH_ENTRIES = 100_000
-SEGMENTS_AT_ONCE = 20_000
 TEXTS_AT_ONCE = 200
-#: A place is the number of a stretch in its text; above these bits it has a
-#: number made from the text, which tells rows with the same id apart.
-PLACE_BITS = 40
-ALL = -1
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer() or b"", np.uint8)
 
 
-def _tag(text: np.ndarray) -> int:
-    """A number of 20 bits made from the whole text."""
-    weights = np.arange(1, len(text) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return int((weights * (text.astype(np.uint64) + np.uint64(1))).sum(dtype=np.uint64) >> np.uint64(44))
+def _longs(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
 
 
 def _entries(texts: DataFrame) -> DataFrame:
-    """``key``, ``check``, ``doc`` and ``place`` of every stretch."""
-    names = ["key", "check", "doc", "place"]
+    """``key``, ``content`` and ``doc`` of every stretch, once for each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(first, TEXTS_AT_ONCE)
-                keys, checks, places = [], [], []
+                keys, contents = [], []
                 for text in map(_bytes, batch.column(1)):
                     found = stretches(text)
-                    keys.append(found.key)
-                    checks.append(found.check)
-                    places.append((_tag(text) << PLACE_BITS) + np.arange(len(found.key)))
+                    content, places = np.unique(found.content, return_index=True)
+                    keys.append(found.key[places])
+                    contents.append(content)
                 docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), list(map(len, keys)))
-                columns = [np.concatenate(keys).view(np.int64), np.concatenate(checks).view(np.int64), docs, np.concatenate(places)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+                yield _longs([np.concatenate(keys), np.concatenate(contents), docs], ["key", "content", "doc"])
 
-    return texts.mapInArrow(run, "key long, check long, doc long, place long")
+    return texts.mapInArrow(run, "key long, content long, doc long")
 
 
 def _found(entries: DataFrame) -> DataFrame:
-    """``doc``, ``place`` and ``mask``: :data:`ALL` for a stretch that an
-    earlier document has in full, 0 for one to compare by windows."""
+    """``doc`` and ``hash``, the content of a stretch: ``whole`` if an earlier
+    document has all of it, otherwise it is to be compared by windows."""
 
-    def result(rows: np.ndarray, mask: int) -> pa.RecordBatch:
-        columns = [rows[:, 2].view(np.int64), rows[:, 3].view(np.int64), np.full(len(rows), mask)]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "place", "mask"])
+    def result(rows: np.ndarray, whole: bool) -> pa.RecordBatch:
+        columns = [pa.array(rows[:, 2].view(np.int64)), pa.array(rows[:, 1].view(np.int64)), pa.array(np.full(len(rows), whole))]
+        return pa.RecordBatch.from_arrays(columns, ["doc", "hash", "whole"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, held, count = SuffixLevels(), [], 0
 
         def add() -> pa.RecordBatch:
             rows = np.concatenate(held)
-            return result(rows[index.add(rows)], ALL)
+            return result(rows[index.add(rows)], True)
 
         for batch in batches:
             held.append(np.stack([c.to_numpy().view(np.uint64) for c in batch.columns], 1))
@@ -84,96 +75,86 @@ def _found(entries: DataFrame) -> DataFrame:
                 held, count = [], 0
         if count:
             yield add()
-        yield result(index.ambiguous(), 0)
+        yield result(index.ambiguous(), False)
 
     anchor = F.shiftrightunsigned("key", 64 - ANCHOR_BITS)
     dealt = entries.repartition(anchor).sortWithinPartitions("doc")
-    return dealt.mapInArrow(run, "doc long, place long, mask long")
+    return dealt.mapInArrow(run, "doc long, hash long, whole boolean")
 
 
-def _with_places(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """The texts with ``found``: an array of place and mask, or null. All
-    callers join in the same way, so that the texts are shuffled once."""
-    by_doc = found.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("place", "mask")).alias("found"))
+def _with_hashes(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts with ``found``: an array of the hashes found for their id, or
+    null. All callers join in the same way, so that the texts are shuffled once."""
+    by_doc = found.groupBy(F.col("doc").alias("id")).agg(F.collect_list("hash").alias("found"))
     return texts.join(by_doc, "id", "left")
 
 
-def _own(text: np.ndarray, found: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """The places and masks of the row that this text is from."""
-    if not found.is_valid:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    places, masks = (c.to_numpy() for c in found.values.flatten())
-    own = places >> PLACE_BITS == _tag(text)
-    return places[own] & (2**PLACE_BITS - 1), masks[own]
+def _among(values: np.ndarray, found: pa.Scalar) -> np.ndarray:
+    """Says for each value whether it was found."""
+    hashes = np.sort(found.values.to_numpy().view(np.uint64))
+    return hashes[np.minimum(np.searchsorted(hashes, values), len(hashes) - 1)] == values
 
 
-def _segments(texts: DataFrame) -> DataFrame:
-    """The bytes of the stretches to compare by windows."""
-    names = ["anchor", "doc", "place", "segment"]
+def _hashes(texts: DataFrame, pick: Callable[[Stretches, pa.Scalar], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``hash``, ``check`` and ``doc``: what ``pick`` takes from each text with
+    ``found`` hashes, once for each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple[int, int, int, bytes]] = []
-            for doc, text, found in zip(batch["id"].to_pylist(), map(_bytes, batch["text"]), batch["found"], strict=True):
-                places, _ = _own(text, found)
-                if not len(places):
-                    continue
-                own, tag, raw = stretches(text), _tag(text) << PLACE_BITS, text.tobytes()
-                anchors = (own.key[places] >> np.uint64(64 - ANCHOR_BITS)).tolist()
-                ends = (own.last[places] + WINDOW).tolist()
-                for anchor, place, start, end in zip(anchors, places.tolist(), own.first[places].tolist(), ends, strict=True):
-                    rows.append((anchor, doc, tag + place, raw[start:end]))
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            kinds = [pa.int64()] * 3 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-    return texts.select("id", "text", "found").mapInArrow(run, "anchor long, doc long, place long, segment binary")
-
-
-def _windows(segments: DataFrame) -> DataFrame:
-    """As :func:`_found`, with a bit in ``mask`` for each window of a stretch
-    that an earlier document has."""
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        raw = table["segment"].to_pylist()
-        docs = table["doc"].to_numpy()
-        size = np.array([len(s) for s in raw])
-        _, hashes = string_hashes(np.frombuffer(b"".join(raw), np.uint8))
-        count = size - WINDOW + 1
-        row = np.repeat(np.arange(len(raw)), count)
-        within = np.arange(count.sum()) - np.repeat(count.cumsum() - count, count)
-        window = hashes[np.repeat(size.cumsum() - size, count) + within]
-        order = np.lexsort((docs[row], window))
-        new = np.append(True, window[order][1:] != window[order][:-1])
-        earliest = docs[row[order]][np.flatnonzero(new)][new.cumsum() - 1]
-        earlier = earliest < docs[row[order]]
-        masks = np.zeros(len(raw), np.int64)
-        np.bitwise_or.at(masks, row[order][earlier], np.int64(1) << within[order][earlier])
-        some = pa.array(masks != 0)
-        return pa.RecordBatch.from_arrays(
-            [*(table[c].combine_chunks().filter(some) for c in ("doc", "place")), pa.array(masks).filter(some)],
-            ["doc", "place", "mask"],
-        )
+        for whole in batches:
+            for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(first, TEXTS_AT_ONCE)
+                hashes, checks, docs = ([np.zeros(0, np.int64)] for _ in range(3))
+                for doc, text, found in zip(batch["id"].to_pylist(), map(_bytes, batch["text"]), batch["found"], strict=True):
+                    if found.is_valid:
+                        picked, check = pick(stretches(text), found)
+                        picked, places = np.unique(picked, return_index=True)
+                        hashes.append(picked.view(np.int64))
+                        checks.append(check[places].view(np.int64))
+                        docs.append(np.full(len(picked), doc))
+                yield _longs([np.concatenate(c) for c in (hashes, checks, docs)], ["hash", "check", "doc"])
+
+    return texts.select("id", "text", "found").mapInArrow(run, "hash long, check long, doc long")
+
+
+def _cores(own: Stretches, found: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The cores of all windows in the stretches found."""
+    cores = own.cores()[np.repeat(_among(own.content, found), own.last - own.first + 1)]
+    return cores, np.zeros_like(cores)
+
+
+def _windows(own: Stretches, found: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that have one of the cores found and lie in one of the
+    stretches found, with a part of the core."""
+    cores = own.cores()
+    some = _among(cores, found) & np.repeat(_among(own.content, found), own.last - own.first + 1)
+    return own.windows[some], cores[some] >> np.uint64(32)
+
+
+def _repeated(hashes: DataFrame, with_first: bool = False) -> DataFrame:
+    """``doc`` and ``hash`` where an earlier document has the same hash and
+    check; ``with_first``: also for that earlier document.
+
+    Hashes are dealt out one by one, however many stretches share an anchor,
+    and a task holds no more than a batch and the last hash before it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        last = np.zeros((0, 3), np.int64)  # the last hash, with the first document that has it
         for batch in batches:
             if not batch.num_rows:
                 continue
-            held.append(batch)
-            table = pa.Table.from_batches(held)
-            if table.num_rows < SEGMENTS_AT_ONCE:
-                continue
-            anchors = table["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
-            if whole:
-                yield compare(table.slice(0, whole))
-                held = table.slice(whole).to_batches()
-        if held:
-            yield compare(pa.Table.from_batches(held))
+            rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns], 1)])
+            new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(1))
+            firsts, group = rows[new], new.cumsum() - 1
+            later = firsts[group, 2] < rows[:, 2]
+            found = rows[later]
+            if with_first:
+                found = np.concatenate([found, firsts[np.unique(group[later])]])
+            last = firsts[-1:]
+            yield _longs([found[:, 2].copy(), found[:, 0].copy()], ["doc", "hash"])
 
-    together = segments.repartition("anchor").sortWithinPartitions("anchor")
-    return together.mapInArrow(run, "doc long, place long, mask long")
+    together = hashes.repartition("hash").sortWithinPartitions("hash", "check", "doc")
+    return together.mapInArrow(run, "doc long, hash long")
 
 
 def _kept(texts: DataFrame) -> DataFrame:
@@ -186,18 +167,14 @@ def _kept(texts: DataFrame) -> DataFrame:
                 batch = whole.slice(first, TEXTS_AT_ONCE)
                 sizes, spans, kept = [], [], []
                 for text, found in zip(map(_bytes, batch["text"]), batch["found"], strict=True):
-                    places, masks = _own(text, found)
                     edges = np.zeros(len(text) + 1, np.int64)
-                    if len(places):
+                    if found.is_valid and len(text) >= WINDOW:
                         own = stretches(text)
-                        full = places[masks == ALL]
+                        full, starts = _among(own.content, found), np.flatnonzero(_among(own.windows, found))
                         np.add.at(edges, own.first[full], 1)
                         np.add.at(edges, own.last[full] + WINDOW, -1)
-                        for place, mask in zip(places[masks != ALL].tolist(), masks[masks != ALL].tolist(), strict=True):
-                            alike = np.flatnonzero((own.key == own.key[place]) & (own.check == own.check[place]))
-                            starts = np.add.outer(own.first[alike], np.flatnonzero(mask >> np.arange(WINDOW) & 1)).ravel()
-                            np.add.at(edges, starts, 1)
-                            np.add.at(edges, starts + WINDOW, -1)
+                        edges[starts] += 1
+                        edges[starts + WINDOW] -= 1
                     gone = edges[:-1].cumsum() > 0
                     turns = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
                     sizes.append(len(text))
@@ -223,6 +200,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     found = staged(_found(_entries(texts.where("id is not null"))), "repeats")
-    windows = _windows(_segments(_with_places(texts, found.where("mask = 0"))))
-    kept = _kept(_with_places(texts, found.where(F.col("mask") == ALL).union(windows)))
+    in_part = found.where("not whole").select("doc", "hash")
+    cores = _repeated(_hashes(_with_hashes(texts, in_part), _cores), with_first=True)
+    windows = _repeated(_hashes(_with_hashes(texts, cores.union(in_part)), _windows))
+    kept = _kept(_with_hashes(texts, found.where("whole").select("doc", "hash").union(windows)))
     return kept.withColumnRenamed("id", id_col)

@@ -16,7 +16,7 @@ import numpy as np
 WINDOW, ANCHOR = 50, 16
 LONGEST_STRETCH = 48
 #: An entry's key has the anchor in its upper bits and the hash of its bytes below.
-ANCHOR_BITS, KEY_CONTENT_BITS, CHECK_BITS = 44, 20, 32
+ANCHOR_BITS, KEY_CONTENT_BITS = 44, 20
 BYTE_HASHES = np.random.default_rng(11).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 FACTOR, SPREAD, HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
 
@@ -27,15 +27,16 @@ def _paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return value ^ (value >> HALF)
 
 
-def string_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the :data:`ANCHOR` and :data:`WINDOW` bytes from each position."""
+def string_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the :data:`ANCHOR`, of twice as many and of the :data:`WINDOW`
+    bytes from each position."""
     two = _paired(BYTE_HASHES[text[:-1]], BYTE_HASHES[text[1:]])
     found, size = two, 2
     while size < ANCHOR:
         found, size = _paired(found[:-size], found[size:]), 2 * size
     wide = _paired(found[:-ANCHOR], found[ANCHOR:])
     windows = _paired(_paired(wide[: len(text) - WINDOW + 1], found[32 : len(text) - 17]), two[48:])
-    return found, windows
+    return found, wide, windows
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -49,18 +50,26 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 @dataclass(frozen=True)
 class Stretches:
     """The first and last window start of each stretch of a text, with its
-    key and a further hash of the bytes that its windows cover."""
+    key and a hash of the bytes that its windows cover. ``wide`` and
+    ``windows`` have the hashes of 32 and 50 bytes from each position."""
 
     first: np.ndarray
     last: np.ndarray
     key: np.ndarray
-    check: np.ndarray
+    content: np.ndarray
+    wide: np.ndarray
+    windows: np.ndarray
+
+    def cores(self) -> np.ndarray:
+        """For each window the lowest hash of 32 bytes in it. Equal windows
+        have the same one, and few others do."""
+        return _lowest(self.wide, WINDOW - 2 * ANCHOR + 1) if len(self.windows) else self.windows
 
 
 def stretches(text: np.ndarray) -> Stretches:
     if len(text) < WINDOW:
-        return Stretches(*(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64)))
-    anchors, windows = string_hashes(text)
+        return Stretches(*(np.zeros(0, t) for t in (np.int64, np.int64, *[np.uint64] * 4)))
+    anchors, wide, windows = string_hashes(text)
     lowest = _lowest(anchors, WINDOW - ANCHOR + 1)
     first = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
     length = np.diff(np.append(first, len(lowest)))
@@ -73,7 +82,7 @@ def stretches(text: np.ndarray) -> Stretches:
     content = _paired(_paired(windows[first], windows[last]), (last - first).astype(np.uint64))
     rest = np.uint64(KEY_CONTENT_BITS)
     key = (lowest[first] * SPREAD) >> rest << rest | content >> np.uint64(64 - KEY_CONTENT_BITS)
-    return Stretches(first, last, key, content & np.uint64(2**CHECK_BITS - 1))
+    return Stretches(first, last, key, content, wide, windows)
 
 
 @dataclass
@@ -83,7 +92,7 @@ class SuffixLevels:
     A new batch is sorted and scanned against all levels; entries that no
     level has become the smallest level. Levels of similar size merge, so each
     entry is merged a logarithmic number of times. An array has the columns
-    key, check, document and place; batches come in the order of documents.
+    key, content and document; batches come in the order of documents.
     """
 
     levels: list[np.ndarray] = field(default_factory=list)
@@ -113,7 +122,7 @@ class SuffixLevels:
         """The entries whose anchor several entries share. Their documents may
         have a part of their windows in common."""
         if not self.levels:
-            return np.zeros((0, 4), np.uint64)
+            return np.zeros((0, 3), np.uint64)
         entries = _merged(self.levels)
         anchor = entries[:, 0] >> np.uint64(64 - ANCHOR_BITS)
         same = np.append(anchor[1:] == anchor[:-1], False)

@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from grantlens.llm import vector_links
+from grantlens.llm import repeats, vector_links
 from grantlens.llm.components import components
 from grantlens.llm.near_duplicates import group_documents, keep_one_of_each_group
 from grantlens.llm.repeats import remove_repeats
@@ -82,6 +83,29 @@ def test_removed_passages(spark, texts):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_removed_passages_of_rows_with_one_id(spark):
+    passage = "A passage that both rows of the same id have, and an earlier one in part."
+    rows = [(1, f"{passage[:60]}!"), (2, f"One {passage}"), (2, f"Another {passage}")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(bytes(r["kept"]).decode() for r in got) == sorted(["Another " + passage[60:], "One " + passage[60:], rows[0][1]])
+
+
+def test_windows_of_a_common_passage_are_spread(spark):
+    passage = "".join(random.Random(5).choices("abcdefghij", k=66))
+    texts = spark.createDataFrame([(i, f"{i:09}{passage}{i:09}") for i in range(200)], "id long, text string")
+    texts = texts.withColumn("text", F.col("text").cast("binary"))
+    found = repeats._found(repeats._entries(texts)).where("not whole").select("doc", "hash")
+    cores = repeats._repeated(repeats._hashes(repeats._with_hashes(texts, found), repeats._cores), with_first=True)
+    windows = repeats._hashes(repeats._with_hashes(texts, cores.union(found)), repeats._windows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = [r["count"] for r in repeats._repeated(windows).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(tasks) >= 199 * 17
+    assert max(tasks) < sum(tasks) / 2
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (None, 3), (205, 200), (200, 205)]
     got = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
