@@ -1,9 +1,9 @@
 """Removing passages that earlier documents have, byte by byte.
 
 Every byte goes that lies in a 50-byte string which also starts in a document
-with a smaller id. Entries for all suffixes (see :mod:`suffix_levels`) are
+with a smaller id. Entries for all windows (see :mod:`suffix_levels`) are
 dealt out by anchor; each task takes its entries in the order of documents and
-keeps them in a family of suffix arrays, which tells the stretches of a
+keeps them in sorted levels, which tell the stretches of a
 document that an earlier one has in full. Stretches that share an anchor but
 not all their bytes, at the ends of a common passage, are then compared window
 by window, if they also share 32 bytes.

@@ -1,8 +1,8 @@
-"""Hashes of byte strings at every position, and a family of suffix arrays.
+"""Hashes of byte strings at every position, and sorted levels of them.
 
 Two texts that share 50 bytes also share the lowest 16-byte hash among them.
 So a text is cut into stretches of window starts with the same lowest hash,
-its anchor, and one entry stands for all suffixes that start in a stretch.
+its anchor, and one entry stands for all windows that start in a stretch.
 Entries are ordered by anchor, then by a hash of everything their windows
 cover.
 """
