@@ -118,9 +118,10 @@ def top_products(
     shards = max(1, -(-points.count() // SHARD_ROWS))
     first = F.size("vector").cast("long") * shards  # vectors of each length have shards of their own
     shard = first + F.pmod(F.xxhash64("id"), F.lit(shards))
-    placed = points.select(shard.alias("shard"), F.lit(0).alias("is_query"), "id", "vector")
+    placed = points.select(shard.alias("shard"), F.lit(0).alias("is_query"), F.lit(0).cast("long").alias("row"), "id", "vector")
     every = F.explode(F.sequence(first, first + shards - 1))
-    asked = numbered(queries).select(every.alias("shard"), F.lit(1).alias("is_query"), "id", "vector")
+    rows = numbered(queries).withColumn("row", F.monotonically_increasing_id())  # tells queries with the same id apart
+    asked = rows.select(every.alias("shard"), F.lit(1).alias("is_query"), "row", "id", "vector")
     both = placed.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "is_query", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,20 +135,20 @@ def top_products(
             if largest**2 * numbers.shape[1] < EXACT:
                 numbers = numbers.astype(float)
             tree = build_tree(ids[~is_query], numbers[~is_query])
-            asked, asked_ids = numbers[is_query], ids[is_query].tolist()
+            asked, asked_ids = numbers[is_query], list(zip(shard["row"].to_numpy()[is_query].tolist(), ids[is_query].tolist(), strict=True))
             for first in range(0, len(asked), QUERIES_AT_ONCE):
                 some = asked[first : first + QUERIES_AT_ONCE]
                 bounds = np.maximum(some, 0) @ tree.high.T + np.minimum(some, 0) @ tree.low.T
                 rows = []
-                for query, own_id, bound in zip(some, asked_ids[first : first + QUERIES_AT_ONCE], bounds, strict=True):
-                    found = search(tree, query, own_id, bound, k, reached.get(own_id, -np.inf))
+                for query, (row, own_id), bound in zip(some, asked_ids[first : first + QUERIES_AT_ONCE], bounds, strict=True):
+                    found = search(tree, query, own_id, bound, k, reached.get(row, -np.inf))
                     if len(found) == k:
-                        reached[own_id] = found[-1][0]
-                    rows += [(own_id, -other, score) for score, other in found]
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * 3
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "id", "score"])
+                        reached[row] = found[-1][0]
+                    rows += [(row, own_id, -other, score) for score, other in found]
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * 4
+                yield pa.RecordBatch.from_arrays(columns, ["row", "query_id", "id", "score"])
 
-    found = both.mapInArrow(run, "query_id long, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    found = both.mapInArrow(run, "row long, query_id long, id long, score long")
+    order = Window.partitionBy("query_id", "row").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -150,3 +150,10 @@ def test_top_products(spark, vectors):
         best = sorted((-int(whole[query] @ v), i) for i, v in whole.items() if i != query)[:5]
         own = sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == query)
         assert own == [(n, i, -s) for n, (s, i) in enumerate(best, 1)]
+
+
+def test_top_products_of_repeated_queries(spark):
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<float>")
+    queries = spark.createDataFrame([(3, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [-1.0, 0.0])], df.schema)
+    got = sorted((r["rank"], r["vec_id"]) for r in top_products(df, queries, 4).collect())
+    assert got == sorted([*enumerate([19, 18, 17, 16], 1)] * 2 + [*enumerate([0, 1, 2, 4], 1)])
