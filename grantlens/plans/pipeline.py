@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlens.plans import analytics, reports, technology
 from grantlens.plans.clean import clean_cpc
 from grantlens.plans.model import CLEAN_TABLES, PatentModel, StoredModel
+from grantlens.plans.quality import column_profile
 from grantlens.sources.delimited import write_csv
-from grantlens.sources.extracts import conform
+from grantlens.sources.extracts import EXTRACTS, conform, extract_path
 from grantlens.sources.schemas import RAW_SCHEMAS, RESULT_SCHEMAS
 from grantlens.sources.tables import (
     append_to_table,
@@ -31,6 +32,7 @@ from grantlens.sources.tables import (
     write_json_document,
     write_parquet,
 )
+from grantlens.sources.text_extracts import read_text_extract
 
 log = logging.getLogger(__name__)
 
@@ -198,18 +200,53 @@ def materialize_results(spark: SparkSession, raw_root: str, out_root: str, datab
     return row_counts(stored.items())
 
 
-def full_run(spark: SparkSession, raw_root: str, out_root: str, database: str | None = None) -> DataFrame:
-    """Raw extracts to clean tables, catalog tables, results, exports and the
-    report, stage by stage. Returns one row per written clean and result
-    table."""
+def _run_all(
+    spark: SparkSession, raw_root: str, out_root: str, database: str | None
+) -> list[tuple[str, DataFrame]]:
+    """Every stage in turn; the clean and result tables that were written."""
     clean_counts = clean_extracts(spark, raw_root, out_root).collect()
     clean_root = os.path.join(out_root, "clean")
     load_clean_tables(spark, clean_root, out_root, "overwrite", database).collect()
     analyze_and_report(spark, clean_root, out_root, database).collect()
     cpc_analysis(spark, clean_root, out_root, database).collect()
     clean = [(r["table_name"], spark.read.parquet(os.path.join(clean_root, r["table_name"]))) for r in clean_counts]
-    results = [(name, spark.table(qualified_name(spark, name, database))) for name in RESULT_EXPORTS]
-    return row_counts(clean + results)
+    return clean + [(name, spark.table(qualified_name(spark, name, database))) for name in RESULT_EXPORTS]
+
+
+def full_run(spark: SparkSession, raw_root: str, out_root: str, database: str | None = None) -> DataFrame:
+    """Raw extracts to clean tables, catalog tables, results, exports and the
+    report, stage by stage. Returns one row per written clean and result
+    table."""
+    return row_counts(_run_all(spark, raw_root, out_root, database))
+
+
+def import_text_extracts(spark: SparkSession, text_root: str, out_root: str) -> str:
+    """Store the tab-separated extracts ``<text_root>/<extract>/`` as Parquet
+    under ``<out_root>/raw``, in the layout the other jobs read, and return that
+    folder. Text is parsed once, however often the later stages read an extract.
+
+    An extract without a folder is skipped with a logged message, as cleaning
+    does; a file that lacks a needed column is an error.
+    """
+    raw_root = os.path.join(out_root, "raw")
+    for name in EXTRACTS:
+        try:
+            rows = read_text_extract(spark, os.path.join(text_root, name), name)
+        except AnalysisException as exc:
+            if not _main_extract_missing(exc):
+                raise
+            log.warning("skipping text extract %s: %s", name, exc)
+            continue
+        write_parquet(rows, extract_path(raw_root, name))
+    return raw_root
+
+
+def full_run_from_text(
+    spark: SparkSession, text_root: str, out_root: str, database: str | None = None
+) -> DataFrame:
+    """:func:`full_run` over tab-separated extracts. Returns a profile of every
+    column of every written table (see :func:`column_profile`)."""
+    return column_profile(_run_all(spark, import_text_extracts(spark, text_root, out_root), out_root, database))
 
 
 def append_batches(batches, name: str, path: str, database: str | None = None) -> DataFrame:

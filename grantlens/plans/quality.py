@@ -1,8 +1,9 @@
-"""Integrity audit: the declared primary and foreign keys of the clean
-tables are documented but never enforced; this counts their violations."""
+"""Checks of written tables: violations of the declared primary and foreign
+keys, which are documented but never enforced, and a profile of the columns."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -61,3 +62,38 @@ def integrity_audit(
         foreign_key_violations(patent_companies, "patent_companies", "company_id", companies, "company_id"),
     ]
     return reduce(DataFrame.unionByName, checks)
+
+
+#: Longer values are told apart by a digest, so that texts are not shuffled.
+LONGEST_COMPARED = 40
+
+
+def column_profile(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """One row per column of every named table: ``row_count``, ``non_null`` and
+    ``distinct_values`` (different non-null values, compared exactly).
+
+    Each table is read once. Its values are counted per column and value, which
+    aggregates before the shuffle, however many columns there are.
+    """
+    profiles = []
+    for name, df in tables:
+        values = []
+        for column in df.columns:
+            text = F.col(column).cast("string")
+            short = F.when(F.length(text) > LONGEST_COMPARED, F.sha2(text, 256)).otherwise(text)
+            values.append(F.struct(F.lit(column).alias("column_name"), short.alias("value")))
+        counts = df.select(F.inline(F.array(*values))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        found = counts.groupBy("column_name").agg(
+            F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"), F.count("value").alias("different")
+        )
+        named = df.sparkSession.createDataFrame([(name, c) for c in df.columns], "table_name string, column_name string")
+        profiles.append(
+            named.join(found, "column_name", "left").select(
+                "table_name",
+                "column_name",
+                F.coalesce("rows", F.lit(0)).cast("bigint").alias("row_count"),
+                F.coalesce("filled", F.lit(0)).cast("bigint").alias("non_null"),
+                F.coalesce("different", F.lit(0)).cast("bigint").alias("distinct_values"),
+            )
+        )
+    return reduce(DataFrame.unionByName, profiles)

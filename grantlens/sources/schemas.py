@@ -53,6 +53,25 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# The columns that cleaning reads, in any order and among any others.
+NEEDED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "g_patent": ("patent_id", "patent_type", "patent_date", "patent_title", "num_claims", "withdrawn"),
+    "g_patent_abstract": ("patent_id", "patent_abstract"),
+    "g_application": ("patent_id", "filing_date"),
+    "g_inventor_disambiguated": (
+        "patent_id", "inventor_sequence", "inventor_id", "disambig_inventor_name_first",
+        "disambig_inventor_name_last", "gender_code", "location_id",
+    ),
+    "g_assignee_disambiguated": (
+        "patent_id", "assignee_sequence", "assignee_id", "disambig_assignee_individual_name_first",
+        "disambig_assignee_individual_name_last", "disambig_assignee_organization", "assignee_type", "location_id",
+    ),
+    "g_location_disambiguated": ("location_id", "disambig_city", "disambig_state", "disambig_country"),
+    "g_cpc_current": (
+        "patent_id", "cpc_sequence", "cpc_section", "cpc_class", "cpc_subclass", "cpc_group", "cpc_type",
+    ),
+}
+
 CLEAN_SCHEMAS: dict[str, StructType] = {
     "patents": _schema(
         ("patent_id", S), ("title", S), ("abstract", S), ("filing_date", D), ("grant_date", D),

@@ -41,3 +41,12 @@ def location(lid, country, city="Springfield"):
 def cpc(pid, seq, section, line):
     return {"patent_id": pid, "cpc_sequence": seq, "cpc_section": section, "cpc_class": f"{section}01",
             "cpc_subclass": f"{section}01B", "cpc_group": f"{section}01B1/00", "cpc_type": "inventive", "line_no": line}
+
+
+def write_extracts(spark: SparkSession, folder: str, extracts: dict[str, list[dict]]) -> str:
+    """Store extracts given as dicts under ``folder``, as the readers expect them."""
+    for name, rows in extracts.items():
+        schema = RAW_SCHEMAS[name]
+        data = [tuple(r.get(c) for c in schema.names) for r in rows]
+        spark.createDataFrame(data, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
