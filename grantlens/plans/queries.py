@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.plans import analytics, insights, pipeline, reports, technology
+from grantlens.plans import analytics, insights, network, owners, pipeline, places, prior_art, rejects, reports, technology
 from grantlens.plans.adhoc import run_sql
 from grantlens.plans.model import CLEAN_TABLES, PatentModel, StoredModel
 from grantlens.plans.quality import integrity_audit as _integrity_audit
@@ -70,6 +70,11 @@ def integrity_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     return _integrity_audit(*[staged(t) for t in tables])
 
 
+def cleaning_rejects(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Raw rows that cleaning drops or cannot fully use, with the reasons."""
+    return rejects.cleaning_rejects(_m(spark, raw_root))
+
+
 # -- analytical queries ---------------------------------------------------------
 
 def top_inventors(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -154,6 +159,29 @@ def race_crossover(spark: SparkSession, raw_root: str) -> DataFrame:
     return analytics.race_crossover(country_race(spark, raw_root))
 
 
+def consolidated_owners(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Organisations merged under all the ways their names are written, with
+    the mapping from company to owner written as a table."""
+    return owners.consolidate_owners(spark, raw_root, new_work_dir(spark, "consolidated_owners"))
+
+
+def inventor_place_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Where each inventor lived in which years, by the places on patents."""
+    m = _m(spark, raw_root)
+    return places.inventor_place_history(m.raw("g_inventor_disambiguated"), m.patent_years, m.location)
+
+
+def co_inventor_influence(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Inventors scored by their standing in the network of joint patents."""
+    m = _m(spark, raw_root)
+    return network.co_inventor_influence(m.patent_inventors, m.inventors)
+
+
+def prior_art_search(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The ten earlier patents most similar to each newly granted one."""
+    return prior_art.prior_art_search(_m(spark, raw_root).patents)
+
+
 # -- classification analyses ------------------------------------------------------
 
 def technology_share(spark: SparkSession, raw_root: str) -> DataFrame:
