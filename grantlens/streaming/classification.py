@@ -1,34 +1,28 @@
 """Technology share and country specialisation kept up to date while the
 classification extract arrives as a stream of files.
 
-Each patent is counted once, in the area of its first sequence-0 row. The
-set of counted patents is streaming state keyed by patent (one small entry
-per patent, checkpointed with the query), so a patent whose first primary
-row arrived in an earlier micro-batch is never counted again, and a restart
-from the checkpoint neither loses nor repeats a patent. Files must be
-delivered in source order; within a micro-batch the smallest ``line_no``
-wins.
+Each patent is counted once, in the area of its first sequence-0 row. Those
+rows are the streaming state: one native aggregation keeps a small entry per
+patent, checkpointed with the query, so a restart from the checkpoint neither
+loses nor repeats a patent. After every micro-batch the areas of all patents are
+counted anew from that state, so rows that arrive late, in any order, still end
+in the batch result.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from grantlens.plans.clean import clean_cpc, primary_classification
-from grantlens.plans.technology import MAJOR_COUNTRIES, lead_countries
+from grantlens.plans.technology import MAJOR_COUNTRIES, lead_countries, technology_share
 from grantlens.sources.extracts import conform
 from grantlens.sources.schemas import RAW_SCHEMAS
 from grantlens.sources.tables import write_parquet
 
-FIRST_PRIMARY_SCHEMA = "patent_id string, technology_area string, line_no bigint"
-SEEN_STATE_SCHEMA = "seen boolean"
-
 
 def read_cpc_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """The raw classification extract as a stream of Parquet files under
@@ -43,57 +37,24 @@ def read_cpc_stream(spark: SparkSession, source: str, files_per_trigger: int = 1
 
 
 def first_primary_rows(cpc_stream: DataFrame) -> DataFrame:
-    """Each patent's primary classification, emitted once, when its first
-    sequence-0 row arrives (smallest line_no within that micro-batch)."""
-
-    # Defined inside so that it is shipped to executors by value.
-    def first_primary(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        best = None
-        for pdf in batches:
-            if len(pdf):
-                row = pdf.loc[pdf["line_no"].idxmin()]
-                if best is None or row["line_no"] < best["line_no"]:
-                    best = row
-        if best is None:
-            return
-        state.update((True,))
-        yield pd.DataFrame(
-            {"patent_id": [key[0]], "technology_area": [best["technology_area"]], "line_no": [int(best["line_no"])]}
-        )
-
-    primary = cpc_stream.filter(F.col("cpc_sequence") == 0).select("patent_id", "technology_area", "line_no")
-    return primary.groupBy("patent_id").applyInPandasWithState(
-        first_primary, FIRST_PRIMARY_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
+    """``patent_id``, ``technology_area`` and ``line_no`` of each patent's primary
+    classification among the rows that have arrived."""
+    primary = cpc_stream.filter(F.col("cpc_sequence") == 0)
+    first = F.min(F.struct("line_no", "technology_area")).alias("first")
+    return primary.groupBy("patent_id").agg(first).select("patent_id", "first.technology_area", "first.line_no")
 
-def technology_share_counts(cpc_stream: DataFrame) -> DataFrame:
-    """Running patents per primary technology area."""
-    return first_primary_rows(cpc_stream).groupBy("technology_area").agg(F.count(F.lit(1)).alias("patent_count"))
 
-
-def country_specialisation_counts(cpc_stream: DataFrame, leads: DataFrame) -> DataFrame:
-    """Running patents per (lead inventor country, primary area): the stream
-    of first primaries joined to the static lead-inventor countries."""
-    firsts = first_primary_rows(cpc_stream).select("patent_id", "technology_area")
-    return (
-        firsts.join(leads, "patent_id")
-        .groupBy("country", "technology_area")
-        .agg(F.count(F.lit(1)).alias("patents"))
-    )
-
-
-def run_complete(counts: DataFrame, result_path: str, checkpoint: str, available_now: bool = True):
-    """Run a complete-mode aggregation; after every micro-batch the full
-    running result replaces the Parquet table at ``result_path``. Returns the
-    started query (already finished when ``available_now``)."""
+def run_complete(
+    firsts: DataFrame, counts: Callable[[DataFrame], DataFrame], result_path: str, checkpoint: str, available_now: bool = True
+):
+    """Run the aggregation ``firsts``; after every micro-batch ``counts`` of all
+    its rows replaces the Parquet table at ``result_path``. Returns the started
+    query (already finished when ``available_now``)."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        counts(batch).write.mode("overwrite").parquet(result_path)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = firsts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
@@ -103,9 +64,9 @@ def run_complete(counts: DataFrame, result_path: str, checkpoint: str, available
 def technology_share_stream(spark: SparkSession, source: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Process every file under ``source`` (resuming from the checkpoint in
     ``work_dir`` if one exists) and return the running technology share."""
-    counts = technology_share_counts(read_cpc_stream(spark, source, files_per_trigger))
+    firsts = first_primary_rows(read_cpc_stream(spark, source, files_per_trigger))
     result = os.path.join(work_dir, "technology_share")
-    run_complete(counts, result, os.path.join(work_dir, "checkpoint_technology_share"))
+    run_complete(firsts, technology_share, result, os.path.join(work_dir, "checkpoint_technology_share"))
     return spark.read.parquet(result).orderBy(F.desc("patent_count"), F.asc("technology_area"))
 
 
@@ -123,9 +84,14 @@ def country_specialisation_stream(
     side is written once under ``work_dir`` so micro-batches read it instead
     of recomputing the joins behind it."""
     leads = write_parquet(lead_countries(patent_inventors, inventors, countries), os.path.join(work_dir, "lead_countries"))
-    counts = country_specialisation_counts(read_cpc_stream(spark, source, files_per_trigger), leads)
+
+    def counts(firsts: DataFrame) -> DataFrame:
+        placed = firsts.join(leads, "patent_id")
+        return placed.groupBy("country", "technology_area").agg(F.count(F.lit(1)).alias("patents"))
+
+    firsts = first_primary_rows(read_cpc_stream(spark, source, files_per_trigger))
     result = os.path.join(work_dir, "country_specialisation")
-    run_complete(counts, result, os.path.join(work_dir, "checkpoint_country_specialisation"))
+    run_complete(firsts, counts, result, os.path.join(work_dir, "checkpoint_country_specialisation"))
     return spark.read.parquet(result).orderBy("country", "technology_area")
 
 

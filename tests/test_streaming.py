@@ -41,6 +41,13 @@ def test_technology_share_stream_equals_batch(spark, scratch):
     assert got == batch_share(spark) == {("Electricity", 1), ("Physics", 1), ("Other", 1), ("Chemistry / Metallurgy", 1)}
 
 
+def test_state_is_kept_without_python(spark, scratch):
+    stage(spark, os.path.join(scratch, "src"), BATCHES)
+    firsts = stream.first_primary_rows(stream.read_cpc_stream(spark, os.path.join(scratch, "src", "batch-*", "*.parquet")))
+    plan = firsts._jdf.queryExecution().logical().toString()
+    assert "Aggregate [patent_id" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_restart_from_checkpoint(spark, scratch):
     src = os.path.join(scratch, "src")
     work = os.path.join(scratch, "work")
