@@ -7,21 +7,27 @@ folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.llm.main_text import extract_main_text
+from grantlens.llm.manifest import build_manifest, folded, record_digest, siblings
 from grantlens.llm.mixing import plan_mix
 from grantlens.llm.near_duplicates import group_documents
 from grantlens.llm.packing import assign_sequences, cut_documents
 from grantlens.llm.repeats import remove_repeats
 from grantlens.llm.secret_scan import RULES, count_of, find_secrets, span_list
+from grantlens.llm.sentence_pieces import encode_pieces
 from grantlens.llm.token_counts import count_tokens
 from grantlens.llm.toxicity import held_out, learn_toxicity, score_toxicity
+from grantlens.llm.vector_codes import compress_vectors
 from grantlens.llm.vector_links import link_vectors
 from grantlens.llm.vector_search import top_products
+from grantlens.sources.tables import staged
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -109,3 +115,54 @@ def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+#: Tables with a row for each label are broadcast up to so many rows.
+BROADCAST_LABELS = 100_000
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as a code of four bytes, with its squared distance to what the
+    code stands for, the sum of these over its label and a checksum of the codebooks."""
+    found = compress_vectors(table(spark, sf_dir, "embeddings"))
+    entries = ",".join(map(str, found.codebooks.ravel().tolist()))
+    codes = staged(found.codes, "vector_codes")
+    totals = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    few = totals.count() <= BROADCAST_LABELS
+    summed = codes.join(F.broadcast(totals) if few else totals, F.col("label").eqNullSafe(F.col("_label")))
+    checksum = F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256")
+    return summed.select(F.col("id").alias("vec_id"), "code", "error", "label_error", checksum)
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many tokens every document has, with checksums of their ids and of the
+    text that these decode to."""
+    found = encode_pieces(table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The manifest of all documents: each one's leaf, roots and a checksum of its
+    proof. As a trial, a fifth of the texts are put into lower case afterwards;
+    ``verified`` tells whether a record, altered or not, still leads to the root."""
+    docs = table(spark, sf_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select(
+        F.col("source").alias("tree"),
+        F.col("doc_id").alias("id"),
+        record_digest(*fields, F.col("text")).alias("digest"),
+        F.when(chosen, record_digest(*fields, lowered)).alias("altered"),
+    )
+    again = folded(F.coalesce("altered", "digest"), F.col("path"))
+    rows = build_manifest(leaves).select("id", "digest", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"), again.alias("folded_root"))
+    return rows.select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
