@@ -14,22 +14,25 @@ from __future__ import annotations
 
 import codecs
 import heapq
+import re
+from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.llm.char_map import WORD_MARK, Normalizer
 
+#: Word characters but for digits; superscripts count as digits here.
+LETTER, OTHER = r"[^\W\d_²³¹]", rf"(?:[^\w{WORD_MARK}]|[\d_²³¹])"
 #: Ways to cut a normalised text, finest first; a cut starts with its word marks.
 CUTS = [
-    regex.compile(rf"{WORD_MARK}*\p{{L}}+|{WORD_MARK}*[^\p{{L}}{WORD_MARK}]+|{WORD_MARK}+"),
-    regex.compile(rf"{WORD_MARK}+[^{WORD_MARK}]*|[^{WORD_MARK}]+"),
-    regex.compile(r"(?s).+"),
+    re.compile(rf"{WORD_MARK}*{LETTER}+|{WORD_MARK}*{OTHER}+|{WORD_MARK}+"),
+    re.compile(rf"{WORD_MARK}+[^{WORD_MARK}]*|[^{WORD_MARK}]+"),
+    re.compile(r"(?s).+"),
 ]
 KNOWN_CUTS = 400_000
 LONGEST_KNOWN = 40
@@ -68,7 +71,8 @@ class PieceCoder:
         self.drops_space = model.normalizer_spec.add_dummy_prefix or model.normalizer_spec.remove_extra_whitespaces
         self.drops_spaces = model.normalizer_spec.remove_extra_whitespaces
         self.cuts = next(c for c in CUTS if all(c.fullmatch(p) for p in self.rank)).findall
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of ``text`` and the first byte and end of each in its UTF-8
@@ -78,45 +82,52 @@ class PieceCoder:
         cuts = self.cuts(marked)
         pieces = list(map(self.known.get, cuts))
         if None in pieces:
-            pieces = [found or self._remembered(cut) for cut, found in zip(cuts, pieces, strict=True)]
-        ids = np.frombuffer(b"".join([p[0] for p in pieces]), np.int32)
-        ends = np.cumsum(np.frombuffer(b"".join([p[1] for p in pieces]), np.int32))
-        return ids, origin[np.append(0, ends[:-1])[: len(ids)]], origin[ends]
-
-    def _remembered(self, cut: str) -> tuple[bytes, bytes]:
-        found = self.known.get(cut) or self._merged(cut)
+            for i in [i for i, piece in enumerate(pieces) if piece is None]:
+                pieces[i] = self._remembered(cuts[i])
+        ids, lengths = np.frombuffer(b"".join(pieces), np.int32).reshape(-1, 2).T
+        ends = np.cumsum(lengths)
+        return ids, origin[ends - lengths], origin[ends]
+
+    def _remembered(self, cut: str) -> bytes:
+        """The pieces of a cut that is not in the newer of the two tables. When that
+        is full it becomes the older one, so frequent words are never forgotten."""
+        found = self.known.get(cut) or self.older.pop(cut, None) or self._merged(cut)
         if len(cut) <= LONGEST_KNOWN:
             if len(self.known) >= KNOWN_CUTS:
-                self.known.clear()
+                self.known, self.older = {}, self.known
             self.known[cut] = found
         return found
 
-    def _merged(self, text: str) -> tuple[bytes, bytes]:
-        """The ids of ``text`` and the characters that each stands for."""
+    def _merged(self, text: str) -> bytes:
+        """The ids of ``text``, each followed by the number of characters that it
+        stands for."""
         symbols = self._merged_short(text) if len(text) <= LONGEST_KNOWN else self._merged_long(text)
-        ids, lengths = [], []
+        found = array("i")
         for symbol in symbols:
-            if symbol in self.id_of:
-                ids.append(self.id_of[symbol])
-                lengths.append(len(symbol))
+            number = self.id_of.get(symbol)
+            if number is not None:
+                found.extend((number, len(symbol)))
             else:
-                spelled = [self.byte_id[b] for b in symbol.encode()]
-                ids += spelled
-                lengths += [0] * (len(spelled) - 1) + [1]
-        return np.array(ids, np.int32).tobytes(), np.array(lengths, np.int32).tobytes()
+                for byte in symbol.encode():
+                    found.extend((self.byte_id[byte], 0))
+                found[-1] = 1
+        return found.tobytes()
 
     def _merged_short(self, text: str) -> list[str]:
         """The pieces of a word: its pairs are few enough to look through."""
         rank, symbols = self.rank.get, list(text)
-        ranks = [rank(a + b, NEVER) for a, b in pairwise(symbols)]
-        while ranks and (best := min(ranks)) < NEVER:
+        ranks = [rank(pair, NEVER) for pair in map(add, symbols, symbols[1:])]
+        while ranks:
+            best = min(ranks)
+            if best == NEVER:
+                break
             i = ranks.index(best)
-            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+            pair = symbols[i] = symbols[i] + symbols.pop(i + 1)
             del ranks[i]
             if i < len(ranks):
-                ranks[i] = rank(symbols[i] + symbols[i + 1], NEVER)
+                ranks[i] = rank(pair + symbols[i + 1], NEVER)
             if i:
-                ranks[i - 1] = rank(symbols[i - 1] + symbols[i], NEVER)
+                ranks[i - 1] = rank(symbols[i - 1] + pair, NEVER)
         return symbols
 
     def _merged_long(self, text: str) -> list[str]:
@@ -150,8 +161,8 @@ class PieceCoder:
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``. Bytes that form no character become marks."""
         listed = ids.tolist()
-        if listed and min(listed) >= self.plain_from and not self.drops_spaces:
-            text = "".join([self.text_of[i] for i in listed])
+        if listed and ids.min() >= self.plain_from and not self.drops_spaces:
+            text = "".join(map(self.text_of.__getitem__, listed))
             return text[1:] if self.drops_space and text[0] == " " else text
         out, held, at_start = [], bytearray(), self.drops_space
         for i in listed:
