@@ -74,9 +74,10 @@ def plan_mix(
     source of its own; rows equal in id and text are treated alike; an empty
     table gives an empty result. Sizes are written to the shared work folder.
     """
-    added = ["_source", "size", "source_size", "target", "taken", "_key"]
+    added = ["size", "source_size", "target", "taken"]
+    given = [F.col(c) for c in docs.columns if c not in added]
     own = docs.select(
-        *[c for c in docs.columns if c not in added],
+        F.struct(*given).alias("_row"),
         F.col(source_col).alias("_source"),
         F.size(word_list(F.col(text_col))).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("_key"),
@@ -109,7 +110,7 @@ def plan_mix(
     return (
         own.join(F.broadcast(by_source) if few else by_source, F.col("_source").eqNullSafe(F.col("_of")))
         .withColumn("taken", F.col("_whole") * F.col("size") + extra)
-        .drop("_source", "_key", "_of", "_whole", "_cut", "_part")
+        .select("_row.*", *added)
     )
 
 
@@ -141,16 +142,30 @@ def _last_taken(sizes: DataFrame, targets: DataFrame, few: bool) -> DataFrame:
     )
 
 
-def mix_documents(docs: DataFrame, weights: tuple[float, ...] | DataFrame, **options) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a row for each whole
-    repetition of a document and one, with its first words, for a part.
-    Documents that the mix takes no word of, empty ones included, are left
-    out. See :func:`plan_mix` for the options."""
-    text_col = options.get("text_col", "text")
-    planned = plan_mix(docs, weights, **options).where("taken > 0")
+def first_words(text: Column, count: Column) -> Column:
+    """``text`` up to the end of its ``count``-th word, with its line breaks and
+    other blanks as they are. The text must have more words than that."""
+    rest = F.element_at(F.split(F.ltrim(text, F.lit(BLANKS)), BLANK_RUN, (count + 1).cast("int")), -1)
+    return F.rtrim(F.substring(text, F.lit(1), F.length(text) - F.length(rest)), F.lit(BLANKS))
+
+
+def mix_documents(
+    docs: DataFrame,
+    weights: tuple[float, ...] | DataFrame,
+    text_col: str = "text",
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    **options,
+) -> DataFrame:
+    """The mix itself, with the columns of ``docs``, whatever their names: a row for
+    each whole repetition of a document and one, with its first words, for a part.
+    Documents that the mix takes no word of, empty ones included, are left out. See
+    :func:`plan_mix` for the options."""
+    whole = F.struct(*[F.col(c) for c in docs.columns]).alias("doc")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"), whole)
+    planned = plan_mix(rows, weights, id_col="id", **options).where("taken > 0")
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("_copy") - 1) * F.col("size"))
-    part = F.array_join(F.slice(word_list(F.col(text_col)), 1, words.cast("int")), " ")
-    repeated = planned.withColumn("_copy", F.explode(copies))
-    text = F.when(words < F.col("size"), part).otherwise(F.col(text_col))
-    return repeated.withColumn(text_col, text).select(*docs.columns)
+    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
+    text = F.when(words < F.col("size"), first_words(F.col("text"), words)).otherwise(F.col("text"))
+    repeated = planned.withColumn("copy", F.explode(copies)).withColumn("text", text)
+    return repeated.select(*[F.col("text" if c == text_col else f"doc.`{c}`").alias(c) for c in docs.columns])

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.llm.blocks import in_blocks
@@ -28,6 +28,7 @@ from grantlens.llm.components import components
 from grantlens.llm.shingles import shingle_set, similar
 from grantlens.llm.streams import binary_matrix, groups
 from grantlens.llm.super_minhash import SLOTS, band_keys, signatures
+from grantlens.operators.positions import with_sorted_position
 from grantlens.sources.tables import staged
 
 BAND_ROWS = 5
@@ -214,15 +215,19 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``doc_id``, ``text`` and others) that stay: of
-    each group the document with the smallest id, once if the id is repeated.
-    Rows without an id all stay."""
-    dropped = group_documents(docs).where("not kept").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti")
-    apart = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    place = F.row_number().over(Window.partitionBy("doc_id", "_apart").orderBy("text"))
-    once = left.withColumn("_apart", apart).withColumn("_place", place)
-    return once.where("_place = 1").select(*docs.columns)
+    """The rows of ``docs`` (``doc_id``, ``text`` and others) that stay: one of each
+    group of near-duplicates, the one with the smallest id.
+
+    Rows are compared by their texts alone: rows that share an id but not a text are
+    different documents and all stay, as do texts without words. Rows without an id
+    come after all others. Columns of any name and kind are kept as they are.
+    """
+    whole = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"))
+    order = [F.col("doc.doc_id").asc_nulls_last(), F.col("doc.text")]
+    numbered = with_sorted_position(whole, order, "row")
+    groups_of = group_documents(numbered.select("row", "doc.text"), id_col="row")
+    dropped = groups_of.where("not kept").select("row")
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def _open(entries: DataFrame, joined: DataFrame) -> DataFrame:

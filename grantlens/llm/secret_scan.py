@@ -23,15 +23,13 @@ from grantlens.llm.trigrams import trigram_query
 class Rule:
     """A kind of secret: matches of ``pattern``, leftmost first and without
     overlap, whose group ``group`` has at least ``least`` characters.
-    ``ignore_case`` concerns ASCII letters. ``quick``, if given, is a cheaper
-    expression that matches wherever there is a finding."""
+    ``ignore_case`` concerns ASCII letters."""
 
     kind: str
     pattern: str
     least: int
     group: int = 0
     ignore_case: bool = False
-    quick: str = ""
 
     @property
     def java(self) -> str:
@@ -47,7 +45,7 @@ RULES = (
         True,
     ),
     Rule("access", "AKIA[A-Z0-9]+", 20),
-    Rule("hex", "[0-9a-f]+", 24, quick="[0-9a-f]{24}"),
+    Rule("hex", "[0-9a-f]{24,}", 24),
 )
 
 
@@ -109,22 +107,23 @@ def find_secrets(
     column of ``docs`` named ``secrets`` is replaced.
     """
     indexed = tuple(r for r in rules if trigram_query(r.pattern))
-    own = docs.drop("secrets")
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    given = [F.col(c) for c in docs.columns if c != "secrets"]
+    own = docs.select(F.struct(*given).alias("_row"))
+    text = F.coalesce(F.col("_row")[text_col], F.lit(""))
     none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
     if indexed:
         needed = sorted({t for r in indexed for clause in trigram_query(r.pattern) for s in clause for t in s})
         listed = candidates(postings(docs, needed, id_col, text_col), indexed)
         listed = listed.select(F.col("id").alias("_id"), F.col("kinds").alias("_kinds"))
-        own = own.join(listed, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+        own = own.join(listed, F.col("_row")[id_col].eqNullSafe(F.col("_id")), "left")
     found = []
     for place, rule in enumerate(rules):
         if rule in indexed:
             worth = F.array_contains("_kinds", rule.kind)
         else:
-            worth = text.rlike(rule.quick or rule.java)
+            worth = text.rlike(rule.java)
         found.append(F.when(worth, rule_spans(text, rule, place)).otherwise(none))
-    return own.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_id", "_kinds")
+    return own.select("_row.*", F.array_sort(F.concat(*found)).alias("secrets"))
 
 
 def span_list(secrets: Column) -> Column:
