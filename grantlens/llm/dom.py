@@ -7,12 +7,14 @@ are numbered in page order, so a parent always comes before its children.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
-TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S
-)
+#: A quote opens a value only behind an equals sign, and only if it is closed again.
+VALUE = r"""=\s*+(?:"[^"]*"|'[^']*')"""
+TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:{VALUE}|[^>])*+)>", re.S)
+CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!?].*", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 TOKEN = re.compile("[a-z]+")
 
@@ -50,67 +52,83 @@ class Page:
     parent: list[int] = field(default_factory=lambda: [-1])
     tokens: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
     texts: list[tuple[int, str]] = field(default_factory=list)
+    #: For each element the nearest one around it, or itself, that is not inline.
+    block: list[int] = field(default_factory=lambda: [0])
 
-    def block(self, element: int) -> int:
-        """The nearest element around that is not inline."""
-        while self.tag[element] in INLINE:
-            element = self.parent[element]
-        return element
+    def add(self, tag: str, parent: int, tokens: frozenset[str]) -> int:
+        """The number of a new element."""
+        self.tag.append(tag)
+        self.parent.append(parent)
+        self.tokens.append(tokens)
+        self.block.append(self.block[parent] if tag in INLINE else len(self.tag) - 1)
+        return len(self.tag) - 1
 
 
 def read_page(html: str) -> Page:
+    """The page in one pass, in time that grows with its length however broken its
+    markup is: tags are looked for up to the last ``>``, and open elements are
+    counted by name, so that none is looked for in vain."""
     page, at, stop = Page(), 0, len(html)
-    current = 0
+    last_tag = html.rfind(">") + 1
+    current, still_open = 0, Counter()
 
-    def close(names: set[str] | frozenset[str], until: set[str]) -> None:
+    def leave(element: int) -> None:
+        """End ``element`` and all that is open inside it."""
         nonlocal current
-        element = current
-        while element and page.tag[element] not in until:
-            if page.tag[element] in names:
-                current = page.parent[element]
-            element = page.parent[element]
+        while current != page.parent[element]:
+            still_open[page.tag[current]] -= 1
+            current = page.parent[current]
+
+    def close(names: set[str], until: set[str]) -> None:
+        element, found = current, 0
+        if any(still_open[name] for name in names):
+            while element and page.tag[element] not in until:
+                if page.tag[element] in names:
+                    found = element
+                element = page.parent[element]
+        if found:
+            leave(found)
 
     while at < stop:
-        match = TAG.search(html, at)
-        text = html[at : match.start() if match else stop]
+        match = TAG.search(html, at, last_tag) if at < last_tag else None
+        text = html[at : match.start()] if match else CUT_OFF_TAG.sub("", html[at:])
         if page.tag[current] == "head" and text.strip():
-            current = page.parent[current]
+            leave(current)
         if text:
             page.texts.append((current, unescape(text)))
-        if not match:
+        if not match or match[0].startswith("<!--") and not match[0].endswith("-->"):
             break
         at = match.end()
         if not match[2]:
             continue
         name = match[2].lower()
         if match[1]:
-            element = current
-            while element and page.tag[element] != name:
-                element = page.parent[element]
-            if element:
-                current = page.parent[element]
+            if still_open[name]:
+                element = current
+                while page.tag[element] != name:
+                    element = page.parent[element]
+                leave(element)
             continue
         if page.tag[current] == "head" and name not in IN_HEAD:
-            current = page.parent[current]
-        if name not in INLINE and name != "br" and page.tag[page.block(current)] == "p":
-            close({"p"}, {"table", "div", "article", "section", "body"})
+            leave(current)
+        if name not in INLINE and name != "br" and page.tag[page.block[current]] == "p":
+            leave(page.block[current])
         if name in ENDS:
             close(*ENDS[name])
         if name == "br":
             page.texts.append((current, " "))
             continue
         named = " ".join(a or b or c for k, a, b, c in ATTRIBUTE.findall(match[3]) if k.lower() in ("class", "id", "role"))
-        page.tag.append(name)
-        page.parent.append(current)
-        page.tokens.append(frozenset(TOKEN.findall(named.lower())))
+        element = page.add(name, current, frozenset(TOKEN.findall(named.lower())))
         if name not in INLINE:
-            page.texts.append((len(page.tag) - 1, ""))
+            page.texts.append((element, ""))
         closed = name in FOREIGN and match[3].endswith("/") and not SLASH_IN_VALUE.search(match[3])
         if name in RAW and not closed:
             end = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
             if name not in HIDDEN:
-                page.texts.append((len(page.tag) - 1, unescape(html[at : end.start() if end else stop])))
+                page.texts.append((element, unescape(html[at : end.start() if end else stop])))
             at = end.end() if end else stop
         elif name not in EMPTY and not match[3].endswith("/"):
-            current = len(page.tag) - 1
+            current = element
+            still_open[name] += 1
     return page

@@ -44,15 +44,14 @@ TOKEN_GROUPS = [
 ]
 AROUND = ("nav", "header", "footer", "aside", "form", "article", "main")
 AROUND_PLACE = {tag: i for i, tag in enumerate(AROUND)}
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 MARKS = frozenset(".,;:!?")
 
 
 def page_features(page: Page) -> tuple[np.ndarray, np.ndarray]:
     """The block elements of a page and a row of features for each."""
     count = len(page.tag)
-    block = [0] * count
-    for i in range(1, count):
-        block[i] = block[page.parent[i]] if page.tag[i] in INLINE else i
+    block = page.block
     own, linked, marks, first = np.zeros(count), np.zeros(count), np.zeros(count), np.full(count, -1.0)
     in_link, seen = [False] * count, 0.0
     for i in range(1, count):
@@ -118,15 +117,21 @@ def kept_elements(page: Page, blocks: np.ndarray, log_odds: np.ndarray) -> list[
     """The best set of elements: dropped ones hold nothing that is kept.
 
     Against dropping it whole, an element is worth its own log odds plus what
-    its children are worth where that is positive."""
+    its children are worth where that is positive. A plain paragraph goes with its
+    neighbours: it stays wherever another one of the same element does."""
     worth = np.zeros(len(page.tag))
     worth[blocks] = log_odds
     for i in range(len(worth) - 1, 0, -1):
         worth[page.parent[i]] += max(worth[i], 0)
+    plain = [tag in PARAGRAPHS and not tokens for tag, tokens in zip(page.tag, page.tokens, strict=True)]
+    for i, tag in enumerate(page.tag):
+        if tag == "a" or tag not in INLINE and i:
+            plain[page.block[page.parent[i]]] = False  # a link, or a block, inside
+    with_text = {(page.parent[i], page.tag[i]) for i in blocks.tolist() if plain[i] and worth[i] > 0}
     kept = [True] * len(worth)
     for i in range(1, len(worth)):
-        inline = page.tag[i] in INLINE
-        kept[i] = kept[page.parent[i]] and (inline or worth[i] > 0) and page.tag[i] not in HIDDEN
+        stays = page.tag[i] in INLINE or worth[i] > 0 or plain[i] and (page.parent[i], page.tag[i]) in with_text
+        kept[i] = kept[page.parent[i]] and stays and page.tag[i] not in HIDDEN
     return kept
 
 
@@ -135,7 +140,7 @@ def joined_text(page: Page, kept: list[bool]) -> str:
     lines: list[list[str]] = []
     last = -1
     for element, text in page.texts:
-        block = page.block(element)
+        block = page.block[element]
         if block != last:
             lines.append([])
             last = block

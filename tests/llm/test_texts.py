@@ -171,3 +171,28 @@ def test_held_out_ids_follow_their_checksum(spark):
 
     got = {r["id"]: r["h"] for r in spark.range(50).select("id", held_out(F.col("id")).alias("h")).collect()}
     assert got == {i: zlib.crc32(str(i).encode()) % 3 == 1 for i in range(50)}
+
+
+FIRST = "This is the first paragraph of the page and it has some length, with commas."
+BROKEN = [
+    (f"<body><div><p>{FIRST}</p><p>The second paragraph says more.</p></div></body>", f"{FIRST}\nThe second paragraph says more."),
+    (f"<body><table><tr><td><p>{FIRST}</p><p>And this.</p></td></tr></table></body>", f"{FIRST}\nAnd this."),
+    (f"<article><p>{FIRST} See <a title=it's href=/x>this</a> and <a href=\"/y\"\">that</a>.</p></article>", f"{FIRST} See this and that."),
+    (f'<article><h1>Head</h1><p>{FIRST} With <a href="/x>an unclosed</a> quote.</p></article>', f"Head\n{FIRST} With an unclosed quote."),
+    (f"<article><h1>1 < 2 & 3</h1><p>{FIRST}<!-- never closed", f"1 < 2 & 3\n{FIRST}"),
+    (f"<article><p>{FIRST}</p></article><a href='", FIRST),
+]
+
+
+def test_short_paragraphs_stay_and_broken_tags_go(spark):
+    pages = spark.createDataFrame([(i, h, "clash") for i, (h, _) in enumerate(BROKEN)], "page_id int, html string, text string")
+    got = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert got == {i: text for i, (_, text) in enumerate(BROKEN)}
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<b>", "<b></i>", "<li><b>", '="', '<a =" ', "<div>", "<p><div>"])
+def test_a_broken_page_is_read_in_one_pass(broken):
+    """A reader that looks back for each tag would take hours."""
+    page = read_page(f"<article>{FIRST}{broken * 100_000}")
+    assert "".join(text for _, text in page.texts).startswith(FIRST)
