@@ -12,6 +12,7 @@ from functools import lru_cache
 import numpy as np
 
 WORD_MARK = "▁"
+FIRST = np.zeros(1, np.int32)
 
 
 class CharMap:
@@ -62,12 +63,12 @@ class Normalizer:
         if not text:
             return "", np.zeros(1, np.int64)
         if self.char_map is None and not self.squeeze:
-            starts = np.arange(len(text) + 1)
+            starts = np.arange(len(text) + 1, dtype=np.int32)
             if not text.isascii():
                 raw = np.frombuffer(text.encode(), np.uint8)
-                starts = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw))
+                starts = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw)).astype(np.int32)
             marked = text.replace(" ", self.space)
-            return (self.prefix + marked, np.append(0, starts)) if self.add_prefix else (marked, starts)
+            return (self.prefix + marked, np.concatenate([FIRST, starts])) if self.add_prefix else (marked, starts)
         return self._by_map(text)
 
     def _by_map(self, text: str) -> tuple[str, np.ndarray]:

@@ -17,6 +17,7 @@ import heapq
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import repeat
 from operator import add
 
 import numpy as np
@@ -59,6 +60,7 @@ class PieceCoder:
             raise ValueError(f"{model_path} is not a BPE model with byte fallback and without symbols of its own")
         self.normalize = Normalizer(model.normalizer_spec)
         self.id_of = {p.piece: i for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
+        self.packed = {piece: array("i", (i, len(piece))).tobytes() for piece, i in self.id_of.items()}
         self.rank = {p.piece: -p.score for p in model.pieces if p.type == kinds.NORMAL}
         self.byte_of = {i: int(p.piece[3:5], 16) for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
         self.byte_id = {b: i for i, b in self.byte_of.items()}
@@ -85,7 +87,7 @@ class PieceCoder:
             for i in [i for i, piece in enumerate(pieces) if piece is None]:
                 pieces[i] = self._remembered(cuts[i])
         ids, lengths = np.frombuffer(b"".join(pieces), np.int32).reshape(-1, 2).T
-        ends = np.cumsum(lengths)
+        ends = np.cumsum(lengths, dtype=np.int32)
         return ids, origin[ends - lengths], origin[ends]
 
     def _remembered(self, cut: str) -> bytes:
@@ -102,21 +104,23 @@ class PieceCoder:
         """The ids of ``text``, each followed by the number of characters that it
         stands for."""
         symbols = self._merged_short(text) if len(text) <= LONGEST_KNOWN else self._merged_long(text)
+        known = list(map(self.packed.get, symbols))
+        if None in known:
+            known = [found or self._spelled(symbol) for symbol, found in zip(symbols, known, strict=True)]
+        return b"".join(known)
+
+    def _spelled(self, symbol: str) -> bytes:
+        """The bytes of a character outside the vocabulary."""
         found = array("i")
-        for symbol in symbols:
-            number = self.id_of.get(symbol)
-            if number is not None:
-                found.extend((number, len(symbol)))
-            else:
-                for byte in symbol.encode():
-                    found.extend((self.byte_id[byte], 0))
-                found[-1] = 1
+        for byte in symbol.encode():
+            found.extend((self.byte_id[byte], 0))
+        found[-1] = 1
         return found.tobytes()
 
     def _merged_short(self, text: str) -> list[str]:
         """The pieces of a word: its pairs are few enough to look through."""
         rank, symbols = self.rank.get, list(text)
-        ranks = [rank(pair, NEVER) for pair in map(add, symbols, symbols[1:])]
+        ranks = list(map(rank, map(add, text, text[1:]), repeat(NEVER)))
         while ranks:
             best = min(ranks)
             if best == NEVER:
@@ -211,7 +215,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     def batch_of(rows: list[tuple], keys: pa.Array) -> pa.RecordBatch:
         bounds = pa.array(np.cumsum([0, *[len(r[0]) for r in rows]]), pa.int32())
         lists = [
-            pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([r[i] for r in rows]).astype(np.int32))) for i in range(3)
+            pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([r[i] for r in rows]).astype(np.int32, copy=False))) for i in range(3)
         ]
         return pa.RecordBatch.from_arrays([keys, *lists, pa.array([r[3] for r in rows], pa.string())], ["id", "ids", "starts", "ends", "decoded"])
 

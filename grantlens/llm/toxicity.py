@@ -29,6 +29,8 @@ LEAST_TEXTS, LEAST_SHARE, LEAST_LIFT = 3, 0.01, 2.0
 STEM_LENGTHS = (4, 5, 6, 7)
 STEPS = 400
 KNOWN_WORDS = 500_000
+#: What most words have of the model's features; one object for all of them.
+NOTHING: frozenset[str] = frozenset()
 
 
 def features(word: str) -> set[str]:
@@ -49,13 +51,13 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Iterable[str | None]) -> Iterator[float]:
-        known: dict[str, set[str]] = {}
+        known: dict[str, set[str] | frozenset[str]] = {}
         for text in texts:
             found: set[str] = set()
             for word in set(WORD.findall((text or "").lower())):
                 own = known.get(word)
                 if own is None:
-                    own = known[word] = features(word) & self.weights.keys()
+                    own = known[word] = features(word) & self.weights.keys() or NOTHING
                 if own:
                     found |= own
             if len(known) > KNOWN_WORDS:
@@ -144,7 +146,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(model.scores(batch.column(len(keep)).to_pylist()), pa.float64())
+            scores = pa.array(model.scores(text.as_py() for text in batch.column(len(keep))), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], batch.schema.names)
 
     return rows.mapInArrow(run, schema)
