@@ -223,7 +223,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     come after all others. Columns of any name and kind are kept as they are.
     """
     whole = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"))
-    order = [F.col("doc.doc_id").asc_nulls_last(), F.col("doc.text")]
+    order = [F.col("doc.doc_id").asc_nulls_last(), F.xxhash64("doc.text")]  # sorting samples these values
     numbered = with_sorted_position(whole, order, "row")
     groups_of = group_documents(numbered.select("row", "doc.text"), id_col="row")
     dropped = groups_of.where("not kept").select("row")
