@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.plans import analytics
+from grantlens.plans import analytics, reports, technology
 from grantlens.plans.model import PatentModel
 from grantlens.plans.technology import technology_share
+from grantlens.sources.tables import staged
 
 
 def grant_pendency(patents: DataFrame, primary: DataFrame, lo: int = 1976, hi: int = 2025) -> DataFrame:
@@ -90,3 +91,46 @@ def period_report(model: PatentModel, n: int = 15, first_year: int = 2000, last_
     order = Window.partitionBy("board").orderBy(F.desc("patent_count"), F.asc("id"))
     placed = reduce(DataFrame.unionByName, rows).withColumn("position", F.row_number().over(order))
     return placed.select("board", "position", "id", "label", "patent_count")
+
+
+def dashboard_data(model: PatentModel, n: int = 15, first_year: int = 2000, last_year: int = 2025) -> DataFrame:
+    """Every plotted value of the dashboard: ``chart``, ``position``, ``label``,
+    ``series`` and ``value``.
+
+    ``n`` limits the boards and the pool of countries; the years cut the yearly series
+    and the technology trends, whose areas are chosen before. Give a
+    :class:`~grantlens.plans.model.StoredModel` to answer from stored tables.
+    """
+    years, links, people = model.patent_years, model.patent_inventors, model.inventors
+    primary = staged(model.primary, "primary_classification")
+    trends = technology.technology_trends(primary, years)
+    countries = analytics.top_countries(links, people, n)
+    by_value, others = -F.col("value"), F.when(F.col("label") == "Others", 1).otherwise(0)
+
+    def chart(name: str, df: DataFrame, label: str, series: str | None, value: str, *order: Column) -> DataFrame:
+        rows = df.select("*", F.lit(name).alias("chart"), F.col(label).cast("string").alias("_label"), F.col(value).cast("double").alias("value"))
+        rows = rows.withColumn("series", F.col(series) if series else F.lit(None).cast("string"))
+        keys = [F.col(c) for c in ("inventor_id", "company_id") if c in df.columns] or [F.col("_label")]
+        rows = rows.select("chart", F.col("_label").alias("label"), "series", "value", keys[0].alias("key"))
+        place = [k.cast("double") for k in order] + [F.lit(0.0)] * (2 - len(order))
+        return rows.select("*", place[0].alias("first"), place[1].alias("second"))
+
+    charts = [
+        chart("yearly_trends", reports.yearly_trends_window(analytics.yearly_trends(years), first_year, last_year), "year", None, "patent_count"),
+        chart("country_race", analytics.country_race(links, people, years), "year", "country", "patent_count"),
+        chart("top_inventors", analytics.top_inventors(links, people, n), "name", None, "patent_count", by_value),
+        chart("top_companies", analytics.top_companies(model.patent_companies, model.companies, n), "name", None, "patent_count", by_value),
+        chart("innovation_velocity", analytics.innovation_velocity(model.patent_companies, years, model.companies, n=n), "name", None, "velocity_ratio", by_value),
+        chart("dashboard_country_share", reports.country_share_with_others(countries, 10, n), "label", None, "patent_count", others, by_value),
+        chart("technology_share_with_others", reports.technology_share_with_others(technology_share(primary)), "label", None, "patent_count", others, by_value),
+        chart("technology_trends_pivot", reports.technology_trends_pivot(trends, lo=first_year, hi=last_year), "year", "technology_area", "patent_count"),
+        chart(
+            "country_specialisation_pivot",
+            reports.country_specialisation_pivot(technology.country_specialisation(links, people, primary)),
+            "country", "technology_area", "patents",
+        ),
+    ]
+    # A chart has a few hundred values at most.
+    order = Window.partitionBy("chart").orderBy("first", "second", "key", "series")
+    placed = reduce(DataFrame.unionByName, charts).withColumn("position", F.row_number().over(order))
+    return placed.select("chart", "position", "label", "series", "value")

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.plans import analytics, insights, network, owners, pipeline, places, prior_art, rejects, reports, technology
+from grantlens.plans import analytics, insights, network, owners, pipeline, places, prior_art, records, rejects, reports, technology, terms
 from grantlens.plans.adhoc import run_sql
 from grantlens.plans.model import CLEAN_TABLES, PatentModel, StoredModel
 from grantlens.plans.quality import integrity_audit as _integrity_audit
@@ -209,6 +209,22 @@ def grant_pendency(spark: SparkSession, raw_root: str) -> DataFrame:
     return insights.grant_pendency(m.patents, m.primary)
 
 
+def emerging_terms(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Words and phrases whose use in patents has grown since 2015."""
+    return terms.emerging_terms(_m(spark, raw_root).patents)
+
+
+def technology_convergence(spark: SparkSession, raw_root: str) -> DataFrame:
+    """CPC subclasses that share patents more often than by chance."""
+    m = _m(spark, raw_root)
+    return terms.technology_convergence(m.cpc_classifications, m.patent_years)
+
+
+def patent_records(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every patent as one nested JSON document."""
+    return records.write_records(_m(spark, raw_root), new_work_dir(spark, "patent_records"))
+
+
 # -- report datasets ----------------------------------------------------------------
 
 def dataset_summary(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -380,6 +396,17 @@ def period_report(
     return insights.period_report(StoredModel(spark, os.path.join(out, "clean")), n, first_year, last_year)
 
 
+def dashboard_data(
+    spark: SparkSession, raw_root: str, n: int = 15, first_year: int = 2000, last_year: int = 2025
+) -> DataFrame:
+    """Clean, then supply every chart of the dashboard from the stored tables. Over
+    tables that are stored already, use
+    :func:`grantlens.plans.insights.dashboard_data`."""
+    out = new_work_dir(spark, "dashboard_data")
+    pipeline.clean_extracts(spark, raw_root, out).collect()
+    return insights.dashboard_data(StoredModel(spark, os.path.join(out, "clean")), n, first_year, last_year)
+
+
 def csv_round_trip(spark: SparkSession, raw_root: str) -> DataFrame:
     """Clean patents written as headered CSV and read back with declared
     types."""
