@@ -18,7 +18,7 @@ BLANKS = str.maketrans("\n\t\r", "   ")
 # there and ignores case, so both parts are looked up on their own.
 LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*%$#&|]*)")
 WORD_END = "</w>"
-KNOWN_WORDS = 1_200_000
+KNOWN_WORDS = 700_000
 WORDS_AT_ONCE = 500
 LONGEST_KNOWN = 40
 
