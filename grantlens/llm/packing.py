@@ -7,6 +7,9 @@ sized in steps of ``grain`` tokens; the histogram of sizes, at most
 ranks of each size fill which sequences, and every piece finds its sequence by
 its rank. Ranks are counted in many small groups, so no size, however common,
 is ranked in one task.
+
+Short pieces would waste much of a step. So a few pieces of one short length
+are packed as one item, which nearly fills its steps.
 """
 
 from __future__ import annotations
@@ -77,41 +80,90 @@ def assign_sequences(pieces: DataFrame, sequence: int = SEQUENCE, grain: int = 1
     Writes the pieces to the shared work folder once. Drop wide columns (the
     ids) before, unless the result is to carry them.
     """
-    columns = pieces.columns
-    sized = staged(pieces.withColumn("_size", F.ceil(F.col("length") / grain).cast("int")), "pieces")
-    counts = {r["_size"]: r["count"] for r in sized.groupBy("_size").count().collect()}  # sequence / grain rows
+    columns, capacity = pieces.columns, sequence // grain
+    length = F.col("length")
+    # Short pieces are counted by their exact lengths, as negative kinds.
+    kind = F.when(length <= min(8 * grain, sequence), -length).otherwise(F.ceil(length / grain)).cast("int")
+    sized = staged(pieces.withColumn("_kind", kind), "pieces")
+    counts = {r["_kind"]: r["count"] for r in sized.groupBy("_kind").count().collect()}  # sequence / grain rows and a few
     groups = max(1, sum(counts.values()) // RANK_GROUP_ROWS)
 
     keyed = sized.withColumn("_key", F.xxhash64(*columns)).withColumn("_group", F.pmod("_key", F.lit(groups)))
-    before = Window.partitionBy("_size").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    groups_before = keyed.groupBy("_size", "_group").count().select(
-        "_size", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
+    before = Window.partitionBy("_kind").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups_before = keyed.groupBy("_kind", "_group").count().select(
+        "_kind", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
     )
-    inside = Window.partitionBy("_size", "_group").orderBy("_key")
+    inside = Window.partitionBy("_kind", "_group").orderBy("_key")
     ranked = (
         keyed.withColumn("_in_group", F.row_number().over(inside))
-        .join(groups_before, ["_size", "_group"])
+        .join(groups_before, ["_kind", "_group"])
         .withColumn("_rank", F.col("_before") + F.col("_in_group") - 1)
     )
 
-    slots = pieces.sparkSession.createDataFrame(
-        _slots(counts, sequence // grain), "_of int, _first long, _end long, _each long, _sequence long, _slot long"
+    session, (items, sizes) = pieces.sparkSession, _items(counts, grain, sequence // 4)
+    items = session.createDataFrame(items, "_ranked int, _from long, _to long, _per long, _size int, _base long")
+    slots = session.createDataFrame(
+        _slots(sizes, capacity), "_of int, _first long, _end long, _each long, _sequence long, _slot long"
     )
-    rank = F.col("_rank") - F.col("_first")
-    placed = ranked.join(
-        F.broadcast(slots),  # at most a few rows for each pattern and size
-        (F.col("_size") == F.col("_of")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end")),
-    ).select(
-        *columns,
-        (F.col("_sequence") + F.floor(rank / F.col("_each"))).alias("sequence_id"),
-        (F.col("_slot") + rank % F.col("_each")).alias("_place"),
+    item, place = F.col("_item"), F.col("_item") - F.col("_first")
+    placed = (
+        ranked.join(
+            F.broadcast(items),  # at most two rows for each kind
+            (F.col("_kind") == F.col("_ranked")) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")),
+        )
+        .withColumn("_item", F.col("_base") + F.floor((F.col("_rank") - F.col("_from")) / F.col("_per")))
+        .join(
+            F.broadcast(slots),  # at most a few rows for each pattern and size
+            (F.col("_size") == F.col("_of")) & (item >= F.col("_first")) & (item < F.col("_end")),
+        )
+        .select(
+            *columns,
+            (F.col("_sequence") + F.floor(place / F.col("_each"))).alias("sequence_id"),
+            (F.col("_slot") + place % F.col("_each")).alias("_place"),
+            "_rank",
+        )
     )
-    earlier = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))).drop("_place")
+    # Only pieces of one item share a place, and they differ in rank.
+    earlier = Window.partitionBy("sequence_id").orderBy("_place", "_rank").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))).drop("_place", "_rank")
+
+
+def _items(counts: dict[int, int], grain: int, most: int) -> tuple[list[tuple[int, int, int, int, int, int]], dict[int, int]]:
+    """The items to pack, and how many there are of each size in grains.
+
+    For each kind of piece: a span of ranks, how many of them make one item,
+    the size of these items and the number of the first among those of that
+    size. Several pieces of one short length make one item of up to ``most``
+    tokens; the few left over are items of their own, like all longer pieces.
+    """
+    sizes: dict[int, int] = {}
+    items = []
+
+    def add(kind: int, first: int, end: int, per: int, size: int) -> None:
+        if end > first:
+            items.append((kind, first, end, per, size, sizes.get(size, 0)))
+            sizes[size] = sizes.get(size, 0) + (end - first) // per
+
+    for kind, count in sorted(counts.items()):
+        if kind > 0:
+            add(kind, 0, count, 1, kind)
+            continue
+        per = _together(-kind, grain, most)
+        joined = count - count % per
+        add(kind, 0, joined, per, -(per * kind // grain))
+        add(kind, joined, count, 1, -(kind // grain))
+    return items, sizes
+
+
+def _together(length: int, grain: int, most: int) -> int:
+    """The fewest pieces of one length that waste at most 3% of their steps,
+    or those that waste least, within ``most`` tokens."""
+    waste = {n: -n * length % grain / (n * length) for n in range(1, max(1, most // length) + 1)}
+    return next((n for n, share in waste.items() if share <= 0.03), min(waste, key=waste.__getitem__))
 
 
 def _slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
-    """For each size of each pattern: the ranks that it takes, how many of
+    """For each size of each pattern: the items that it takes, how many of
     them go to one sequence, the first sequence and the first place there."""
     taken, first_sequence, slots = dict.fromkeys(counts, 0), 0, []
     for pattern, bins in cut_patterns(counts, capacity):

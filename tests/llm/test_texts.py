@@ -72,6 +72,17 @@ def test_packed_pieces_hold_every_token_once(docs):
     assert assign_sequences(cut_documents(docs.limit(0), path)).count() == 0
 
 
+@pytest.mark.parametrize("longest", [2, 90])
+def test_short_pieces_fill_sequences(spark, longest):
+    pieces = spark.range(6000).select("id", (1 + F.col("id") * 7 % longest).alias("length"))
+    got = assign_sequences(pieces).toPandas()
+    assert sorted(got["id"]) == list(range(6000))
+    for _, sequence in got.sort_values("offset").groupby("sequence_id"):
+        assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]]
+        assert sequence["length"].sum() <= 2048
+    assert got["sequence_id"].nunique() <= 1.05 * got["length"].sum() / 2048 + 1
+
+
 def test_patterns_use_every_item_and_few_bins():
     counts = {int(s): int(n) for s, n in zip(range(3, 60), np.random.default_rng(1).integers(0, 900, 57), strict=True)}
     patterns = cut_patterns(counts, 128)
