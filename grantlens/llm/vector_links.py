@@ -5,6 +5,10 @@ Several quantised projections together name a bucket; there are several
 tables of such buckets, and close vectors share one in some table with high
 probability. Within a bucket every pair is checked by its exact cosine.
 
+The more vectors there are, the more projections name a bucket and the more
+tables there are. So a bucket holds about as many unrelated vectors in a large
+table as in a small one, and close vectors are still found.
+
 Equal vectors are hashed once. Buckets of more than ``BLOCK_ROWS`` vectors are
 compared block by block in as many tasks as there are pairs of blocks. A pair
 that meets in several tables is counted in the first of them.
@@ -12,6 +16,7 @@ that meets in several tables is counted in the first of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,20 +29,37 @@ from grantlens.llm.components import components, lowest_linked
 from grantlens.llm.streams import binary_matrix, groups
 from grantlens.sources.tables import staged
 
-#: With these, two vectors at a cosine of 0.93 miss each other in all tables
-#: with a probability of 0.2%, closer ones more rarely.
-TABLES, HASHES, WIDTH = 16, 7, 2.0
+#: Two vectors just close enough miss each other in all tables with this
+#: probability, closer ones more rarely.
+MISSED = 0.002
+#: A bucket has about so many unrelated vectors at most, if they are spread evenly.
+COMPANY = 128
+LEAST_HASHES, WIDTH = 7, 2.0
 BLOCK_ROWS = 2000
 BUCKETS = "table int, bucket long, id long, label long, copies long, unit binary, buckets binary"
 
 
-def hash_units(units: np.ndarray, seed: int) -> np.ndarray:
+def same_step(cosine: float) -> float:
+    """The probability that two unit vectors share a quantised projection."""
+    apart = math.sqrt(max(2 - 2 * cosine, 1e-12)) / WIDTH
+    return math.erf(1 / (apart * math.sqrt(2))) - math.sqrt(2 / math.pi) * apart * (1 - math.exp(-1 / (2 * apart**2)))
+
+
+def plan_tables(vectors: int, threshold: float) -> tuple[int, int]:
+    """How many tables to use for so many vectors, and how many projections
+    name a bucket."""
+    hashes = max(LEAST_HASHES, math.ceil(math.log(max(vectors, 1) / COMPANY) / -math.log(same_step(0))))
+    found = min(same_step(threshold) ** hashes, 0.99)
+    return math.ceil(math.log(MISSED) / math.log(1 - found)), hashes
+
+
+def hash_units(units: np.ndarray, seed: int, tables: int, hashes: int) -> np.ndarray:
     """A bucket number for each unit vector (rows) in each table (columns)."""
     random = np.random.default_rng(seed)
-    directions = random.standard_normal((units.shape[1], TABLES * HASHES))
-    shifts = random.uniform(0, WIDTH, TABLES * HASHES)
-    steps = np.floor((units @ directions + shifts) / WIDTH).astype(np.int64).reshape(len(units), TABLES, HASHES)
-    factors = random.integers(1, 2**62, HASHES, np.int64) * 2 + 1
+    directions = random.standard_normal((units.shape[1], tables * hashes))
+    shifts = random.uniform(0, WIDTH, tables * hashes)
+    steps = np.floor((units @ directions + shifts) / WIDTH).astype(np.int64).reshape(len(units), tables, hashes)
+    factors = random.integers(1, 2**62, hashes, np.int64) * 2 + 1
     return (steps * factors).sum(2)  # wraps around
 
 
@@ -102,6 +124,7 @@ def link_vectors(
 def _compare(classes: DataFrame, threshold: float, seed: int) -> DataFrame:
     """``id``, ``links`` (copies linked) and ``other`` (a linked id) for each
     vector and each bucket in which it has links."""
+    tables, hashes = plan_tables(classes.count(), threshold)
 
     def bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -113,11 +136,11 @@ def _compare(classes: DataFrame, threshold: float, seed: int) -> DataFrame:
                     units = part["vector"].flatten().to_numpy().reshape(-1, length)
                     units = units / np.abs(units).max(1, keepdims=True)  # so that squares stay finite
                     units = np.ascontiguousarray(units / np.sqrt((units**2).sum(1, keepdims=True)))
-                    buckets = hash_units(units, seed)
+                    buckets = hash_units(units, seed, tables, hashes)
                     apart = buckets + part["label"].to_numpy()[:, None] * 1_000_003 + length
                     same = [part["id"], part["label"], part["copies"]]
                     wide = [pa.array([x.tobytes() for x in m], pa.binary()) for m in (units, buckets)]
-                    for table in range(TABLES):
+                    for table in range(tables):
                         keys = [pa.array(np.full(len(units), table, np.int32)), pa.array(apart[:, table])]
                         yield pa.RecordBatch.from_arrays([*keys, *same, *wide], [c.split()[0] for c in BUCKETS.split(", ")])
 
@@ -135,5 +158,7 @@ def _compare(classes: DataFrame, threshold: float, seed: int) -> DataFrame:
 
     vectors = classes.select("id", "copies", "class_of.label", "class_of.vector")
     rows = vectors.mapInArrow(bucketed, BUCKETS)
-    sizes = rows.groupBy("table", "bucket").count()
-    return in_blocks(rows, sizes, ["table", "bucket"], BLOCK_ROWS).mapInArrow(compared, "id long, links long, other long")
+    # Large buckets are few. Once written, their size is known, and the planner
+    # need not shuffle all vectors to find them.
+    large = staged(rows.groupBy("table", "bucket").count().where(F.col("count") > BLOCK_ROWS), "large-buckets")
+    return in_blocks(rows, large, ["table", "bucket"], BLOCK_ROWS).mapInArrow(compared, "id long, links long, other long")

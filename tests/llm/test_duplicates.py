@@ -142,6 +142,20 @@ def test_vector_links(spark, vectors, monkeypatch, block_rows):
             assert row["component_id"] == low[row["vec_id"]]
 
 
+@pytest.mark.parametrize("rows", [1_000, 100_000, 10_000_000])
+def test_close_vectors_meet_and_others_seldom_do(rows):
+    tables, hashes = vector_links.plan_tables(rows, 0.93)
+    draw = np.random.default_rng(3)
+    units, other = draw.standard_normal((2, 4000, 32))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    other -= (other * units).sum(1, keepdims=True) * units
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    buckets = vector_links.hash_units(np.concatenate([units, 0.93 * units + (1 - 0.93**2) ** 0.5 * other, other]), 29, tables, hashes)
+    mine, close, far = buckets.reshape(3, 4000, tables)
+    assert (mine == close).any(1).mean() > 0.99
+    assert (mine == far).mean() * rows < 2 * vector_links.COMPANY + rows * 1e-5
+
+
 def test_top_products(spark, vectors):
     whole = {i: np.floor(1024 * np.array(v, float)).astype(int) for i, v, _ in vectors if i is not None and (i < 1000 or i == 2000)}
     df = spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int")
