@@ -3,10 +3,10 @@ to those of newly granted ones.
 
 Abstracts become vectors of word weights (occurrences x ln(documents / documents
 with the word)), scaled to length 1. The new patents are taken in blocks of a
-bounded size. A block's weights form a small matrix with a row per word, and
-every task runs over its share of all vectors and adds up the rows of their
-words: that gives the similarity of each abstract to every new patent of the
-block. Work depends on the length of the abstracts only. No rows are brought
+bounded size, and every task compares its share of all vectors with the whole
+block: the most common words by a product of two dense matrices in single
+precision, the others by the lists of the new patents that hold them. Pairs that
+may be among the best are then summed in double precision. No rows are brought
 together by word, so common words cost no task more than rare ones.
 """
 
@@ -18,83 +18,170 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.operators import salted_join, with_sorted_position
+from grantlens.operators import with_sorted_position
 from grantlens.sources.tables import staged
 
 WORD = r"[\p{L}\p{Nd}]+"
+BETWEEN_WORDS = r"[^\p{L}\p{Nd}]+"
 SEARCH_FROM = dt.date(2025, 12, 1)
-QUERIES_AT_ONCE = 512
-#: Products held at once in a task: words of some abstracts x queries.
-CELLS = 2_000_000
+QUERIES_AT_ONCE = 16_384
+#: Similarities held at once in a task: some abstracts x queries.
+CELLS = 4_000_000
+#: The most common words, which every task looks up by itself; others are joined.
+KNOWN_WORDS = 65_536
+#: The most common words, which have a column in the dense matrices.
+DENSE_WORDS = 512
+#: More than the rounding error of a similarity in single precision.
+MARGIN = 1e-4
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start .. start + size - 1`` of every pair, one after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _vectors(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of words of every row, and all words and weights in turn."""
+    words = batch["words"].to_pylist()
+    sizes = np.array([len(w) for w in words], np.int64) // 4
+    return sizes, np.frombuffer(b"".join(words), np.int32), np.frombuffer(b"".join(batch["weights"].to_pylist()))
 
 
 def word_vectors(patents: DataFrame) -> DataFrame:
-    """``patent_id``, ``grant_date``, ``words`` (numbers) and ``weights`` of the
-    ``patents`` that have an abstract and a grant date. A word that all of them
-    hold weighs nothing and is left out, as are patents with no other words."""
-    documents = patents.where("abstract is not null and grant_date is not null")
-    words = documents.select("patent_id", "grant_date", F.explode(F.regexp_extract_all(F.lower("abstract"), F.lit(WORD), F.lit(0))).alias("word"))
-    terms = staged(words.groupBy("patent_id", "grant_date", "word").agg(F.count(F.lit(1)).alias("n")), "terms")
+    """``patent_id``, ``grant_date``, ``words`` (32-bit numbers from 0, common
+    words first) and ``weights`` (doubles), both as bytes, of the ``patents`` that
+    have an abstract and a grant date. A word that all of them hold weighs nothing and is left out, as are
+    patents with no other words. ``patents`` has one row per patent."""
+    text = F.regexp_replace(F.lower("abstract"), BETWEEN_WORDS, " ").alias("text")
+    documents = staged(patents.where("abstract is not null and grant_date is not null").select("patent_id", "grant_date", text), "documents")
     total = documents.count()
-    holding = terms.groupBy("word").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") < total)
+    found = F.split("text", " ")
+    holding = documents.select(F.explode(F.array_distinct(found)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    weighty = holding.where((F.col("documents") < total) & (F.col("word") != ""))
+    numbered = with_sorted_position(weighty, [F.desc("documents"), F.col("word")], "place")
     vocabulary = staged(
-        holding.select("word", F.monotonically_increasing_id().alias("number"), F.ln(F.lit(total) / F.col("documents")).alias("rarity")),
+        numbered.select("word", (F.col("place") - 1).cast("int").alias("number"), F.ln(F.lit(total) / F.col("documents")).alias("rarity")),
         "vocabulary",
     )
-    weighted = salted_join(terms, vocabulary, "word", ["patent_id"]).select(
-        "patent_id", "grant_date", "number", (F.col("n") * F.col("rarity")).alias("weight")
-    )
-    vectors = weighted.groupBy("patent_id", "grant_date").agg(
-        F.collect_list(F.struct("number", "weight")).alias("entries"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
-    )
-    return vectors.select(
-        "patent_id",
-        "grant_date",
-        F.col("entries.number").alias("words"),
-        F.transform("entries", lambda e: e["weight"] / F.col("length")).alias("weights"),
-    )
+    known = vocabulary.where(F.col("number") < KNOWN_WORDS)
+    others = vocabulary.where(F.col("number") >= KNOWN_WORDS)
+    table = known.orderBy("number").toArrow()
+    names, rarities = table["word"].combine_chunks(), table["rarity"].to_numpy()
+    if others.isEmpty():
+        rows = documents.select("*", F.array().cast("array<int>").alias("numbers"), F.array().cast("array<double>").alias("rarities"))
+    else:
+        rare = documents.select("patent_id", F.explode(found).alias("word")).join(F.broadcast(known), "word", "left_anti").join(others, "word")
+        listed = rare.groupBy("patent_id").agg(F.collect_list(F.struct("number", "rarity")).alias("rare"))
+        rows = documents.join(listed, "patent_id", "left").select(
+            *documents.columns, F.col("rare.number").alias("numbers"), F.col("rare.rarity").alias("rarities")
+        )
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, more = pc.split_pattern(batch["text"], " "), batch["numbers"]
+            place = pc.index_in(words.flatten(), names)
+            held = place.is_valid().to_numpy(zero_copy_only=False)
+            row = np.concatenate([pc.list_parent_indices(words).to_numpy()[held], pc.list_parent_indices(more).to_numpy()])
+            common = place.drop_null().to_numpy()
+            word = np.concatenate([common, more.flatten().to_numpy()]).astype(np.int64)
+            rarity = np.concatenate([rarities[common], batch["rarities"].flatten().to_numpy()])
+            _, first, count = np.unique(row << 32 | word, return_index=True, return_counts=True)
+            row, word, weight = row[first], word[first].astype(np.int32), count * rarity[first]
+            weight /= np.sqrt(np.bincount(row, weight**2, len(batch)))[row]
+            ends = np.searchsorted(row, np.arange(len(batch) + 1))
+            some = np.flatnonzero(np.diff(ends))
+            columns = [batch["patent_id"].take(pa.array(some)), batch["grant_date"].take(pa.array(some))]
+            columns += [pa.array([v[ends[i] : ends[i + 1]].tobytes() for i in some], pa.binary()) for v in (word, weight)]
+            yield pa.RecordBatch.from_arrays(columns, ["patent_id", "grant_date", "words", "weights"])
+
+    return rows.mapInArrow(weigh, "patent_id string, grant_date date, words binary, weights binary")
+
+
+class _Block:
+    """New patents to compare with: their common words as columns of a matrix,
+    and for every other word (from number ``dense``) the patents that hold it."""
+
+    def __init__(self, sizes: np.ndarray, words: np.ndarray, weights: np.ndarray, dense: int):
+        self.dense, query = dense, np.repeat(np.arange(len(sizes)), sizes)
+        common = words < dense
+        self.exact = np.zeros((len(sizes), int(words[common].max(initial=0)) + 1))
+        self.exact[query[common], words[common]] = weights[common]
+        self.rough = np.ascontiguousarray(self.exact.T, np.float32)
+        order = np.argsort(words[~common], kind="stable")
+        self.words, self.queries, self.weights = words[~common][order], query[~common][order], weights[~common][order]
+
+    def similarities(self, sizes: np.ndarray, words: np.ndarray, weights: np.ndarray):
+        """Rough similarities of some abstracts (rows) to all queries, and a
+        function that gives the exact ones of chosen cells (ascending)."""
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        common = words < self.exact.shape[1]
+        own = np.zeros((len(sizes), self.exact.shape[1]))
+        own[row[common], words[common]] = weights[common]
+        rough = own.astype(np.float32) @ self.rough
+        other = words >= self.dense
+        start = np.searchsorted(self.words, words[other])
+        holders = np.searchsorted(self.words, words[other], "right") - start
+        held = _ranges(start, holders)
+        cells = np.repeat(row[other], holders) * rough.shape[1] + self.queries[held]
+        products = np.repeat(weights[other], holders) * self.weights[held]
+        np.add.at(rough.reshape(-1), cells, products.astype(np.float32))
+
+        def exact(chosen: np.ndarray) -> np.ndarray:
+            at, query = np.divmod(chosen, rough.shape[1])
+            sums = np.concatenate([np.einsum("ij,ij->i", own[at[i : i + 8192]], self.exact[query[i : i + 8192]]) for i in range(0, len(at), 8192)])
+            place = np.minimum(np.searchsorted(chosen, cells), len(chosen) - 1)
+            met = chosen[place] == cells
+            return sums + np.bincount(place[met], products[met], len(chosen))
+
+        return rough, exact
 
 
 def _best_of_tasks(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     """The ``k`` best earlier rows of each task's share of ``vectors`` for every
     row of ``queries``: ``patent_id``, ``similar_patent_id``, ``similarity``."""
-    sizes = np.diff(queries["words"].combine_chunks().offsets.to_numpy())
-    numbers = queries["words"].combine_chunks().flatten().to_numpy()
-    weights = queries["weights"].combine_chunks().flatten().to_numpy()
-    asked, days = queries["patent_id"].to_pylist(), queries["grant_date"].cast(pa.int32()).to_numpy()
+    sizes, numbers, weights = _vectors(queries)
+    asked, days = queries["patent_id"].combine_chunks(), queries["grant_date"].cast(pa.int32()).to_numpy()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unique(numbers)
-        matrix = np.zeros((len(known) + 1, len(asked)))  # the last row is for words that no query has
-        matrix[np.searchsorted(known, numbers), np.repeat(np.arange(len(asked)), sizes)] = weights
-        best, found = np.zeros((k, len(asked))), np.full((k, len(asked)), None, object)
+        block = _Block(sizes, numbers, weights, DENSE_WORDS)
+        best, found = np.zeros((len(asked), k)), np.full((len(asked), k), None, object)
         for batch in batches:
-            words, ids = batch.column(2), np.array(batch.column(0).to_pylist(), object)
-            ends = words.offsets.to_numpy() - words.offsets[0].as_py()
-            flat, weight = words.flatten().to_numpy(), batch.column(3).flatten().to_numpy()
-            row = np.searchsorted(known, flat)
-            row[known[np.minimum(row, len(known) - 1)] != flat] = len(known)
-            granted = batch.column(1).cast(pa.int32()).to_numpy()
-            start = 0
-            while start < len(ids):
-                limit = ends[start] + CELLS // len(asked)
-                end = max(start + 1, int(np.searchsorted(ends, limit, "right")) - 1)
-                own = slice(ends[start], ends[end])
-                scores = np.add.reduceat(matrix[row[own]] * weight[own, None], ends[start:end] - ends[start])
-                scores[granted[start:end, None] >= days] = 0
-                better = np.flatnonzero(scores.max(0) > best[-1])
-                if len(better):
-                    several = np.concatenate([best[:, better], scores[:, better]])
-                    names = np.concatenate([found[:, better], np.repeat(ids[start:end, None], len(better), 1)])
-                    order = np.argsort(-several, 0, "stable")[:k]
-                    best[:, better] = np.take_along_axis(several, order, 0)
-                    found[:, better] = np.take_along_axis(names, order, 0)
-                start = end
-        place, query = np.nonzero(best > 0)
-        columns = [pa.array([asked[q] for q in query], pa.string()), pa.array(found[place, query], pa.string()), pa.array(best[place, query])]
+            lengths, words, weight = _vectors(batch)
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            granted, ids = batch["grant_date"].cast(pa.int32()).to_numpy(), np.array(batch["patent_id"].to_pylist(), object)
+            step = max(1, CELLS // len(asked))
+            for start in range(0, len(ids), step):
+                some = slice(start, start + step)
+                own = slice(ends[start], ends[min(start + step, len(ids))])
+                rough, exact = block.similarities(lengths[some], words[own], weight[own])
+                late = np.flatnonzero(granted[some] >= days.min())
+                rough[late] = np.where(granted[some][late, None] < days, rough[late], -1)
+                maybe = rough > np.maximum(best[:, -1] - MARGIN, 0).astype(np.float32)
+                cells = np.flatnonzero(maybe)
+                if not len(cells):
+                    continue
+                many = np.flatnonzero(np.bincount(cells % len(asked)) > k)
+                if len(many):
+                    several = rough[:, many]
+                    maybe[:, many] &= several >= np.partition(several, -k, 0)[-k] - 2 * MARGIN
+                    cells = np.flatnonzero(maybe)
+                row, query = np.divmod(cells, len(asked))
+                score = exact(cells)
+                better = score > best[query, -1]
+                changed = np.unique(query[better])
+                query = np.concatenate([np.repeat(changed, k), query[better]])
+                score = np.concatenate([best[changed].ravel(), score[better]])
+                name = np.concatenate([found[changed].ravel(), ids[some][row[better]]])
+                order = np.lexsort((-score, query))
+                place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+                order, place = order[place < k], place[place < k]
+                best[query[order], place], found[query[order], place] = score[order], name[order]
+        query, place = np.nonzero(best > 0)
+        columns = [asked.take(pa.array(query)), pa.array(found[query, place], pa.string()), pa.array(best[query, place])]
         yield pa.RecordBatch.from_arrays(columns, ["patent_id", "similar_patent_id", "similarity"])
 
     return vectors.mapInArrow(search, "patent_id string, similar_patent_id string, similarity double")

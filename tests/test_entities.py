@@ -107,6 +107,26 @@ def test_prior_art_equals_all_cosines(spark, monkeypatch, at_once):
     assert not found
 
 
+def test_prior_art_reads_the_abstracts_once_for_many_new_patents(spark, monkeypatch):
+    draw, passes, store = random.Random(6), [], prior_art.staged
+    monkeypatch.setattr(prior_art, "staged", lambda df, label: passes.append(label) or store(df, label))
+    texts = [" ".join(f"w{int(draw.paretovariate(0.7)) % 300}" for _ in range(12)) for _ in range(900)]
+    docs = [(f"P{i:03}", dt.date(2025, 12, 1 + i // 300), t) for i, t in enumerate(texts)]
+    patents = spark.createDataFrame(docs, "patent_id string, grant_date date, abstract string")
+
+    def found():
+        return [tuple(r) for r in prior_art.prior_art_search(patents).orderBy("patent_id", "position").collect()]
+
+    usual = found()
+    assert passes.count("matches") == 1
+    # With few words in the matrices and few looked up in place, the others count as much.
+    monkeypatch.setattr(prior_art, "DENSE_WORDS", 5)
+    monkeypatch.setattr(prior_art, "KNOWN_WORDS", 20)
+    joined = found()
+    assert [r[:2] for r in joined] == [r[:2] for r in usual]
+    assert [r[3] for r in joined] == pytest.approx([r[3] for r in usual])
+
+
 def test_rejects_name_every_reason(spark, scratch):
     folder = write_extracts(spark, scratch, {
         "g_patent": [patent("P1", 1, withdrawn=1, date="2001-02-30"), patent("P1", 2), patent("P1", 3, date="NA"), patent(None, 4, withdrawn=1)],
