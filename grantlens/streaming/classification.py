@@ -24,12 +24,22 @@ from grantlens.sources.schemas import RAW_SCHEMAS
 from grantlens.sources.tables import write_parquet
 
 
-def read_cpc_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+#: Input of a micro-batch. Each one counts all patents anew, so many small ones
+#: cost far more than few large ones.
+BYTES_PER_TRIGGER = 2**30
+
+
+def read_cpc_stream(
+    spark: SparkSession, source: str, files_per_trigger: int | None = None, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """The raw classification extract as a stream of Parquet files under
-    ``source``, oldest file first, cleaned as in the batch job."""
+    ``source``, oldest file first, cleaned as in the batch job. A micro-batch
+    takes ``files_per_trigger`` files if given, else files of about
+    ``bytes_per_trigger`` together."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", bytes_per_trigger)
     raw = (
         spark.readStream.schema(RAW_SCHEMAS["g_cpc_current"])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("latestFirst", "false")
         .parquet(source)
     )
@@ -61,10 +71,16 @@ def run_complete(
     return query
 
 
-def technology_share_stream(spark: SparkSession, source: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def technology_share_stream(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+) -> DataFrame:
     """Process every file under ``source`` (resuming from the checkpoint in
     ``work_dir`` if one exists) and return the running technology share."""
-    firsts = first_primary_rows(read_cpc_stream(spark, source, files_per_trigger))
+    firsts = first_primary_rows(read_cpc_stream(spark, source, files_per_trigger, bytes_per_trigger))
     result = os.path.join(work_dir, "technology_share")
     run_complete(firsts, technology_share, result, os.path.join(work_dir, "checkpoint_technology_share"))
     return spark.read.parquet(result).orderBy(F.desc("patent_count"), F.asc("technology_area"))
@@ -76,8 +92,9 @@ def country_specialisation_stream(
     patent_inventors: DataFrame,
     inventors: DataFrame,
     work_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     countries=MAJOR_COUNTRIES,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Process every file under ``source`` against the static lead-inventor
     countries and return the running country specialisation. The static
@@ -89,7 +106,7 @@ def country_specialisation_stream(
         placed = firsts.join(leads, "patent_id")
         return placed.groupBy("country", "technology_area").agg(F.count(F.lit(1)).alias("patents"))
 
-    firsts = first_primary_rows(read_cpc_stream(spark, source, files_per_trigger))
+    firsts = first_primary_rows(read_cpc_stream(spark, source, files_per_trigger, bytes_per_trigger))
     result = os.path.join(work_dir, "country_specialisation")
     run_complete(firsts, counts, result, os.path.join(work_dir, "checkpoint_country_specialisation"))
     return spark.read.parquet(result).orderBy("country", "technology_area")

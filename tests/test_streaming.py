@@ -87,3 +87,14 @@ def test_several_files_per_micro_batch(spark, scratch):
     pattern = stage(spark, os.path.join(scratch, "src"), BATCHES)
     got = {tuple(r) for r in stream.technology_share_stream(spark, pattern, os.path.join(scratch, "w"), 3).collect()}
     assert got == batch_share(spark)
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    pattern = stage(spark, os.path.join(scratch, "src"), BATCHES)
+    batches = {}
+    for files in (None, 1):
+        work = os.path.join(scratch, f"w{files}")
+        assert {tuple(r) for r in stream.technology_share_stream(spark, pattern, work, files).collect()} == batch_share(spark)
+        commits = os.listdir(os.path.join(work, "checkpoint_technology_share", "commits"))
+        batches[files] = len([c for c in commits if c.isdigit()])
+    assert batches == {None: 1, 1: len(BATCHES)}
