@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.operators import with_sorted_position
 from grantlens.sources.tables import staged
 
 DAMPING = 0.85
@@ -90,11 +91,24 @@ def influence_scores(members: DataFrame, damping: float = DAMPING, error: float
         state = state.drop("change", "plain")
 
 
+def numbered(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``members`` with numbers for ``patent_id`` and ``inventor_id``, and the
+    ``inventor_id`` of every ``number``. The steps move every member several
+    times, and numbers take far less room than ids."""
+    people = with_sorted_position(members.select("inventor_id").distinct(), [F.col("inventor_id")], "number")
+    patents = with_sorted_position(members.select("patent_id").distinct(), [F.col("patent_id")], "patent")
+    people = staged(people.select("inventor_id", F.col("number").cast("int")), "people")
+    rows = members.join(people, "inventor_id").join(patents, "patent_id")
+    return rows.select(F.col("patent").cast("int").alias("patent_id"), F.col("number").alias("inventor_id"), F.col("others").cast("int")), people
+
+
 def co_inventor_influence(patent_inventors: DataFrame, inventors: DataFrame) -> DataFrame:
     """Every inventor with a joint patent: ``inventor_id``, ``name``,
     ``co_inventors`` and ``score``. Scores sum to 1."""
-    members = staged(team_members(patent_inventors), "team_members")
-    scores = influence_scores(members).join(co_inventor_counts(members), "inventor_id")
+    members, people = numbered(staged(team_members(patent_inventors), "team_members"))
+    members = staged(members, "numbered_members")
+    found = influence_scores(members).join(co_inventor_counts(members), "inventor_id").withColumnRenamed("inventor_id", "number")
+    scores = found.join(people, "number")
     return scores.join(inventors.select("inventor_id", "name"), "inventor_id", "left").select(
         "inventor_id", "name", "co_inventors", "score"
     )

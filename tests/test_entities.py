@@ -77,6 +77,15 @@ def test_influence_solves_the_equations(spark):
     assert network.co_inventor_influence(none, people).count() == 0
 
 
+def test_influence_steps_move_numbers_only(spark, monkeypatch):
+    stored, store = {}, network.staged
+    monkeypatch.setattr(network, "staged", lambda df, label: stored.setdefault(label, []).append(df.dtypes) or store(df, label))
+    links = spark.createDataFrame([("P", "I1", 0), ("P", "I2", 1)], "patent_id string, inventor_id string, inventor_sequence int")
+    got = network.co_inventor_influence(links, spark.createDataFrame([("I1", "Ada Byron")], "inventor_id string, name string"))
+    assert sorted(tuple(r)[:3] for r in got.collect()) == [("I1", "Ada Byron", 1), ("I2", None, 1)]
+    assert len(stored["influence"]) > 1 and all(kind != "string" for columns in stored["influence"] for _, kind in columns)
+
+
 @pytest.mark.parametrize("at_once", [2, 512])
 def test_prior_art_equals_all_cosines(spark, monkeypatch, at_once):
     monkeypatch.setattr(prior_art, "QUERIES_AT_ONCE", at_once)
