@@ -86,6 +86,17 @@ def technology_share_stream(
     return spark.read.parquet(result).orderBy(F.desc("patent_count"), F.asc("technology_area"))
 
 
+def country_counts(firsts: DataFrame, leads: DataFrame) -> DataFrame:
+    """Patents per lead-inventor country and technology area.
+
+    ``firsts`` holds every patent that has arrived, but the planner sees only the
+    size of the newest files and would broadcast it, through the driver, in every
+    micro-batch. A merge join keeps it where the state is; only ``leads`` move.
+    """
+    placed = firsts.join(leads.hint("merge"), "patent_id")
+    return placed.groupBy("country", "technology_area").agg(F.count(F.lit(1)).alias("patents"))
+
+
 def country_specialisation_stream(
     spark: SparkSession,
     source: str,
@@ -101,14 +112,10 @@ def country_specialisation_stream(
     side is written once under ``work_dir`` so micro-batches read it instead
     of recomputing the joins behind it."""
     leads = write_parquet(lead_countries(patent_inventors, inventors, countries), os.path.join(work_dir, "lead_countries"))
-
-    def counts(firsts: DataFrame) -> DataFrame:
-        placed = firsts.join(leads, "patent_id")
-        return placed.groupBy("country", "technology_area").agg(F.count(F.lit(1)).alias("patents"))
-
     firsts = first_primary_rows(read_cpc_stream(spark, source, files_per_trigger, bytes_per_trigger))
     result = os.path.join(work_dir, "country_specialisation")
-    run_complete(firsts, counts, result, os.path.join(work_dir, "checkpoint_country_specialisation"))
+    checkpoint = os.path.join(work_dir, "checkpoint_country_specialisation")
+    run_complete(firsts, lambda batch: country_counts(batch, leads), result, checkpoint)
     return spark.read.parquet(result).orderBy("country", "technology_area")
 
 

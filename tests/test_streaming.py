@@ -76,6 +76,15 @@ def test_country_specialisation_stream(spark, scratch):
     assert got == {("US", "Electricity", 1), ("JP", "Electricity", 1), ("US", "Chemistry / Metallurgy", 1)}
 
 
+def test_counted_patents_are_not_broadcast(spark):
+    firsts = spark.createDataFrame([("P1", "Physics", 1), ("P2", "Physics", 2)], "patent_id string, technology_area string, line_no long")
+    leads = spark.createDataFrame([("P1", "US"), ("P1", "JP"), ("P3", "US")], "patent_id string, country string")
+    counts = stream.country_counts(firsts, leads)
+    assert {tuple(r) for r in counts.collect()} == {("US", "Physics", 1), ("JP", "Physics", 1)}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_unseen_patents(spark):
     earlier = clean.clean_cpc(raw(spark, "g_cpc_current", BATCHES[0]))
     later = clean.clean_cpc(raw(spark, "g_cpc_current", BATCHES[1] + BATCHES[2]))
